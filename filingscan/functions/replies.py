@@ -89,4 +89,11 @@ def _parse_batch(raw: pd.Series, error: pd.Series) -> pd.DataFrame:
 
 def parsed_reply(raw: Column, error: Column) -> Column:
     """``struct<values, context, error, has_values_key, used_fallback>`` of a reply."""
+    from pyspark.sql import SparkSession
+
+    from ..session import ship_package
+
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_package(active)
     return _parse_batch(raw, error)
