@@ -14,6 +14,7 @@ from ..operators import evaluation, extraction, ingest, jobs, profile, requests
 from ..providers import HashedWordEmbedder, PatternExtractor
 from ..session import run_folder, spread
 from ..sources.tables import Tables, scan_corpus
+from ..streaming import streams
 
 
 def _corpus(spark: SparkSession, folder: str) -> DataFrame:
@@ -408,3 +409,39 @@ def embedding_top_k(spark: SparkSession, folder: str) -> DataFrame:
 
 def embedding_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     return vectors.embedding_neighbors(Tables(spark, folder).embeddings())
+
+
+# --- streams (the table files of the folder are the stream's input) --------------------
+
+
+def stream_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_requests(spark, folder, "extraction_requests.parquet", run_folder(spark, "stream_requests"))
+
+
+def stream_request_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_request_counts(
+        spark, folder, "extraction_requests.parquet", run_folder(spark, "stream_request_counts")
+    )
+
+
+def stream_cache_filings(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return streams.stream_cache_filings(
+        spark, folder, "extraction_requests.parquet", t.ticker_directory(), t.filings(),
+        run_folder(spark, "stream_cache_filings"),
+    )
+
+
+def stream_chunk_filings(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_chunk_filings(spark, folder, "annual_filings.parquet", run_folder(spark, "stream_chunk_filings"))
+
+
+def stream_replay_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return streams.stream_replay_scoring(
+        spark, folder, "model_replies.parquet", t.ground_truth(), run_folder(spark, "stream_replay_scoring")
+    )
+
+
+def stream_reply_errors(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_reply_errors(spark, folder, "model_replies.parquet", run_folder(spark, "stream_reply_errors"))
