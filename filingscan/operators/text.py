@@ -198,27 +198,33 @@ def chunk_coverage_audit(
     def audit(b: Column) -> Column:
         ws = b["ws"]
         n = F.size(ws)
-        chunks = chunk_windows_of(b["text"], ws, size, overlap)
-        chunk_words_arr = F.transform(chunks, lambda c: F.split(c["text"], " "))
+        # Bind the windows and their word lists once; lambdas re-evaluate shared
+        # sub-expressions for every element otherwise.
+        windows = F.transform(
+            chunk_windows_of(b["text"], ws, size, overlap),
+            lambda c: F.struct(c["chunk_idx"].alias("chunk_idx"), c["text"].alias("text"), F.split(c["text"], " ").alias("w")),
+        )
+        return let(F.struct(windows.alias("cs"), ws.alias("ws"), n.alias("n")), check)
+
+    def check(a: Column) -> Column:
+        cs, ws, n = a["cs"], a["ws"], a["n"]
         texts_ok = F.forall(
-            F.arrays_zip(chunks.alias("c"), chunk_words_arr.alias("w")),
-            lambda z: F.array_join(
-                F.slice(ws, z["c"]["chunk_idx"] * stride + 1, F.size(z["w"])), " "
-            ) == z["c"]["text"],
+            cs,
+            lambda c: F.array_join(F.slice(ws, c["chunk_idx"] * stride + 1, F.size(c["w"])), " ") == c["text"],
         )
-        ends = F.transform(chunks, lambda c: c["chunk_idx"] * stride + F.size(F.split(c["text"], " ")))
+        ends = F.transform(cs, lambda c: c["chunk_idx"] * stride + F.size(c["w"]))
         no_gap = F.forall(
-            F.sequence(F.lit(1), F.greatest(F.size(chunks) - 1, F.lit(1))),
-            lambda i: (F.size(chunks) == 1) | (i * stride <= F.element_at(ends, i)),
+            F.sequence(F.lit(1), F.greatest(F.size(cs) - 1, F.lit(1))),
+            lambda i: (F.size(cs) == 1) | (i * stride <= F.element_at(ends, i)),
         )
-        reaches_end = F.array_max(ends) >= n
-        covered = texts_ok & no_gap & reaches_end
-        first_ok = F.element_at(F.split(F.element_at(chunks, 1)["text"], " "), 1) == F.element_at(ws, 1)
-        max_words = F.array_max(F.transform(chunk_words_arr, lambda w: F.size(w)))
+        covered = texts_ok & no_gap & (F.array_max(ends) >= n)
+        first_ok = F.element_at(F.element_at(cs, 1)["w"], 1) == F.element_at(ws, 1)
+        max_words = F.array_max(F.transform(cs, lambda c: F.size(c["w"])))
         return F.struct(covered.alias("covered"), first_ok.alias("first_words_ok"), max_words.alias("max_chunk_words"))
 
     return kept.select("source_pos", "section", let(bound, audit).alias("a")).select(
-        "source_pos", "section", "a.covered", "a.first_words_ok", F.col("a.max_chunk_words").cast("int")
+        "source_pos", "section", "a.covered", "a.first_words_ok",
+        F.col("a.max_chunk_words").cast("int").alias("max_chunk_words"),
     )
 
 
