@@ -370,3 +370,68 @@ def replay_scoring(requests: DataFrame, labels: DataFrame, replies: DataFrame, w
     evaluation.write_results(table, f"{work_path}/results")
     evaluation.accuracy_summary(table).write.mode("overwrite").parquet(f"{work_path}/accuracy")
     return table
+
+
+def retry_failed_replies(
+    replies: DataFrame,
+    directory: DataFrame,
+    corpus: DataFrame,
+    specs: DataFrame,
+    provider,
+    work_path: str,
+    max_attempts: int = 3,
+    k: int = TOP_K,
+    filing_type: str = FILING_TYPE,
+) -> DataFrame:
+    """Ask the model again where the counted reply failed or could not be parsed.
+
+    The evidence is rebuilt for each failed (company, year, variable) from its
+    filing, and the prompt is sent again up to ``max_attempts`` times, each
+    attempt only for the keys still failing. Every attempt's replies are
+    written before the next one reads them, so no prompt is sent twice within
+    an attempt. Returns one row per retried key: attempts used, the last raw
+    reply, its parsed values and its error (null once it succeeded).
+    """
+    spark = replies.sparkSession
+    counted = extraction.counted_replies(replies)
+    failed = counted.where(F.col("error").isNotNull()).select("company", "year", "variable")
+    keyed = failed.withColumn("_key", company_key(F.col("company")))
+    first = ingest.first_filing_keys(
+        keyed.select(F.col("_key").alias("company"), "year").distinct(), directory, corpus
+    ).where(F.col("source_pos").isNotNull())
+    targets = keyed.join(
+        first.select(F.col("company").alias("_key"), "year", "source_pos"), ["_key", "year"]
+    ).select("company", "year", "variable", "source_pos")
+    rows = corpus.join(small_side(targets.select("source_pos").distinct()), "source_pos", "left_semi")
+    contexts = corpus_contexts(rows, specs, k)
+    prompts = extraction.render_prompts(
+        contexts.join(targets, ["source_pos", "variable"]), filing_type, keys=("company", "year", "source_pos")
+    )
+    prompts.write.mode("overwrite").parquet(f"{work_path}/prompts")
+    pending = spark.read.parquet(f"{work_path}/prompts")
+    keys = ["company", "year", "source_pos", "variable"]
+    for attempt in range(1, max_attempts + 1):
+        calls = extraction.call_extractor(pending, provider, keys=("company", "year", "source_pos"))
+        parsed = calls.withColumn("_p", parsed_reply_column())
+        parsed.select(
+            *keys, "raw_response", F.col("_p.values").alias("values"), F.col("_p.error").alias("error"),
+            F.lit(attempt).alias("attempts"),
+        ).write.mode("overwrite").parquet(f"{work_path}/attempts/attempt={attempt}")
+        done = spark.read.parquet(f"{work_path}/attempts/attempt={attempt}")
+        still = done.where(F.col("error").isNotNull()).select(*keys)
+        if still.limit(1).count() == 0:
+            break
+        pending = pending.join(still, keys, "left_semi")
+    history = spark.read.parquet(f"{work_path}/attempts")
+    last = history.groupBy(*keys).agg(F.max(F.struct("attempts", "raw_response", "values", "error")).alias("m"))
+    return last.select(
+        "company", "year", "variable", "source_pos",
+        F.col("m.attempts").alias("attempts"), F.col("m.raw_response").alias("raw_response"),
+        F.col("m.values").alias("values"), F.col("m.error").alias("error"),
+    )
+
+
+def parsed_reply_column() -> Column:
+    from ..functions.replies import parsed_reply
+
+    return parsed_reply(F.col("raw_response"), F.col("error"))

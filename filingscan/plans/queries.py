@@ -391,6 +391,15 @@ def extract_all(spark: SparkSession, folder: str) -> DataFrame:
     return extraction.extract_all(pools, spark.read.parquet(f"{run}/replies"))
 
 
+def retry_failed_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """Re-ask, with the offline extractor, every counted reply that failed or was unparsable."""
+    t = Tables(spark, folder)
+    return jobs.retry_failed_replies(
+        t.model_replies(), t.ticker_directory(), _corpus(spark, folder), t.variable_specs(),
+        PatternExtractor(), run_folder(spark, "retry_failed_replies"),
+    )
+
+
 def extract_and_score(spark: SparkSession, folder: str) -> DataFrame:
     """The whole job with the offline extractor: results per label of the requested filings."""
     t = Tables(spark, folder)
@@ -445,3 +454,12 @@ def stream_replay_scoring(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_reply_errors(spark: SparkSession, folder: str) -> DataFrame:
     return streams.stream_reply_errors(spark, folder, "model_replies.parquet", run_folder(spark, "stream_reply_errors"))
+
+
+def stream_extract_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole job over the request stream, with the offline extractor."""
+    t = Tables(spark, folder)
+    return streams.stream_extract_requests(
+        spark, folder, "extraction_requests.parquet", t.ticker_directory(), t.filings(), t.variable_specs(),
+        t.ground_truth(), PatternExtractor(), run_folder(spark, "stream_extract_requests"),
+    )
