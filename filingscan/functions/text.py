@@ -16,9 +16,23 @@ def ws_trim(col: Column) -> Column:
     return F.regexp_replace(col, f"^{WS}+|{WS}+$", "")
 
 
+# The white-space code points of ``WS``, for ``translate``.
+WS_CHARS = "".join(
+    chr(c)
+    for c in [*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+              0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+)
+
+
 def clean_text(col: Column) -> Column:
-    """Collapse each run of white space to one space and trim; null becomes ''."""
-    return F.trim(F.regexp_replace(F.coalesce(col, F.lit("")), f"{WS}+", " "))
+    """Collapse each run of white space to one space and trim; null becomes ''.
+
+    Every white-space code point is first mapped to a space (``translate`` is a
+    per-character table lookup), so the regular expression only has to fold
+    runs of plain spaces.
+    """
+    spaced = F.translate(F.coalesce(col, F.lit("")), WS_CHARS, " " * len(WS_CHARS))
+    return F.trim(F.regexp_replace(spaced, "  +", " "))
 
 
 def words(clean_col: Column) -> Column:

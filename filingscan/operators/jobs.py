@@ -22,7 +22,7 @@ from ..config import (
     TOP_K,
 )
 from ..functions.keys import company_key
-from ..functions.text import clean_text, word_count, ws_trim
+from ..functions.text import let, word_count, ws_trim
 from ..functions.text import chunk_counts as chunk_count_expr
 from ..schemas import CHUNKS
 from ..session import require_rows, small_side
@@ -132,15 +132,17 @@ def filing_chunk_count(
     min_chars: int = MIN_SECTION_CHARS,
     targets: Sequence[str] = TARGET_SECTIONS,
 ) -> Column:
-    """Chunk count of a filing row, summed over its kept target sections."""
-    present = set(filings.columns)
-    total = F.lit(0).cast("long")
-    for name in targets:
-        cleaned = clean_text(F.col(name) if name in present else F.lit(None).cast("string"))
-        n_words = word_count(cleaned)
-        count = F.when(F.length(cleaned) >= max(min_chars, 1), chunk_count_expr(n_words, size, overlap)).otherwise(0)
-        total = total + count.cast("long")
-    return total
+    """Chunk count of a filing row, summed over its kept target sections.
+
+    Each section is cleaned once (inside the array argument) and its words
+    counted once; the chunk count follows in closed form.
+    """
+    sections = text.section_array(filings, targets, clean=True)
+    counts = F.transform(
+        F.filter(sections, lambda s: F.length(s["text"]) >= max(min_chars, 1)),
+        lambda s: let(word_count(s["text"]), lambda n: chunk_count_expr(n, size, overlap).cast("long")),
+    )
+    return F.aggregate(counts, F.lit(0).cast("long"), lambda acc, c: acc + c)
 
 
 # --- retrieval over requested filings and over the corpus ---------------------

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, functions as F
 from ..config import ALL_SECTIONS, MIN_SECTION_CHARS, TARGET_SECTIONS
 from ..functions.keys import cik_number
 from ..functions.text import clean_text, word_count
-from .text import kept_sections
+from .text import kept_sections, section_array
 
 LONG_SECTION_CHARS = 100_000
 
@@ -48,42 +48,37 @@ def section_length_stats(
     min_chars: int = MIN_SECTION_CHARS,
     long_chars: int = LONG_SECTION_CHARS,
 ) -> DataFrame:
-    """Size and emptiness of each section column, raw and cleaned, in one pass."""
+    """Size and emptiness of each section column, raw and cleaned, in one pass.
+
+    Each section value is cleaned once, inside the generator that turns the
+    columns into rows; counts are combined map-side per section.
+    """
     present = set(corpus.columns)
-    cols, aggs = [], []
-    for i, name in enumerate(sections):
+    items = []
+    for name in sections:
         raw = F.col(name) if name in present else F.lit(None).cast("string")
-        cleaned = clean_text(raw)
-        cols += [
-            raw.isNull().alias(f"null{i}"),
-            F.length(raw).alias(f"raw{i}"),
-            F.when(raw.isNotNull(), F.length(cleaned)).alias(f"len{i}"),
-            F.when(raw.isNotNull(), word_count(cleaned)).alias(f"words{i}"),
-        ]
-        aggs += [
-            F.count(F.when(F.col(f"null{i}"), 1)).alias(f"n_null{i}"),
-            F.count(F.when(F.col(f"len{i}") == 0, 1)).alias(f"n_empty{i}"),
-            F.count(F.when((F.col(f"len{i}") > 0) & (F.col(f"len{i}") < min_chars), 1)).alias(f"n_short{i}"),
-            F.max(F.col(f"raw{i}")).cast("long").alias(f"max_chars{i}"),
-            F.coalesce(F.sum(F.col(f"words{i}")), F.lit(0)).cast("long").alias(f"total_words{i}"),
-            F.count(F.when(F.col(f"len{i}") > long_chars, 1)).alias(f"n_long{i}"),
-        ]
-    totals = corpus.select(*cols).agg(*aggs)
-    rows = F.array(
-        *[
+        items.append(
             F.struct(
                 F.lit(name).alias("section"),
-                F.col(f"n_null{i}").alias("n_null"),
-                F.col(f"n_empty{i}").alias("n_empty"),
-                F.col(f"n_short{i}").alias("n_short"),
-                F.col(f"max_chars{i}").alias("max_chars"),
-                F.col(f"total_words{i}").alias("total_words"),
-                F.col(f"n_long{i}").alias("n_long"),
+                raw.isNull().alias("is_null"),
+                F.length(raw).alias("raw_chars"),
+                clean_text(raw).alias("text"),
             )
-            for i, name in enumerate(sections)
-        ]
+        )
+    rows = corpus.select(F.inline(F.array(*items))).select(
+        "section", "is_null", "raw_chars",
+        F.when(~F.col("is_null"), F.length("text")).alias("chars"),
+        F.when(~F.col("is_null"), word_count(F.col("text"))).alias("words"),
     )
-    return totals.select(F.inline(rows))
+    stats = rows.groupBy("section").agg(
+        F.count(F.when(F.col("is_null"), 1)).alias("n_null"),
+        F.count(F.when(F.col("chars") == 0, 1)).alias("n_empty"),
+        F.count(F.when((F.col("chars") > 0) & (F.col("chars") < min_chars), 1)).alias("n_short"),
+        F.max("raw_chars").cast("long").alias("max_chars"),
+        F.coalesce(F.sum("words"), F.lit(0)).cast("long").alias("total_words"),
+        F.count(F.when(F.col("chars") > long_chars, 1)).alias("n_long"),
+    )
+    return stats
 
 
 def section_length_quantiles(
@@ -114,9 +109,7 @@ def approx_vocabulary(
     rsd: float = 0.01,
 ) -> DataFrame:
     """Exact word totals and estimated distinct lower-cased words per target section."""
-    from .text import _section_array
-
-    sections = corpus.select(F.inline(_section_array(corpus, targets, clean=True)))
+    sections = corpus.select(F.inline(section_array(corpus, targets, clean=True)))
     words = sections.where(F.col("text") != "").select(
         "section", F.explode(F.split(F.lower(F.col("text")), " ")).alias("w")
     )

@@ -27,7 +27,8 @@ from ..functions.text import (
 KEYS = ("source_pos",)
 
 
-def _section_array(df: DataFrame, targets: Sequence[str], clean: bool) -> Column:
+def section_array(df: DataFrame, targets: Sequence[str], clean: bool) -> Column:
+    """Target sections of a row as ``array<struct<section, section_pos, text>>``."""
     present = set(df.columns)
     items = []
     for pos, name in enumerate(targets):
@@ -45,7 +46,7 @@ def unpivot_sections(
     keys: Sequence[str] = KEYS,
 ) -> DataFrame:
     """One row per corpus row and target section, in target order; a missing column is null."""
-    return corpus.select(*keys, F.inline(_section_array(corpus, targets, clean=False)))
+    return corpus.select(*keys, F.inline(section_array(corpus, targets, clean=False)))
 
 
 def clean_sections(sections: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def kept_sections(
 ) -> DataFrame:
     """Cleaned target sections long enough to chunk, with ``n_chars``."""
     # Cleaning inside the generator keeps the length filter from repeating it.
-    sections = corpus.select(*keys, F.inline(_section_array(corpus, targets, clean=True)))
+    sections = corpus.select(*keys, F.inline(section_array(corpus, targets, clean=True)))
     return drop_short_sections(sections.withColumn("n_chars", F.length("text")), min_chars)
 
 
@@ -122,7 +123,7 @@ def filing_chunk_array(
     filing's chunks together lets per-filing retrieval run without a shuffle.
     """
     check_chunking(size, overlap)
-    secs = F.filter(_section_array(corpus, targets, clean=True), lambda s: F.length(s["text"]) >= max(min_chars, 1))
+    secs = F.filter(section_array(corpus, targets, clean=True), lambda s: F.length(s["text"]) >= max(min_chars, 1))
 
     def section_chunks(s: Column) -> Column:
         bound = F.struct(s.alias("s"), words(s["text"]).alias("ws"))

@@ -245,7 +245,7 @@ def topk_sweep(spark: SparkSession, folder: str) -> DataFrame:
 def request_status(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return jobs.request_status(
-        t.requests(), t.ticker_directory(), t.filings(), t.variable_specs(), t.ground_truth(), t.model_replies()
+        t.requests(), t.ticker_directory(), _corpus(spark, folder), t.variable_specs(), t.ground_truth(), t.model_replies()
     )
 
 
@@ -346,12 +346,12 @@ def render_prompts(spark: SparkSession, folder: str) -> DataFrame:
 
 def chunks_to_embed(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return jobs.chunks_to_embed(t.requests(), t.ticker_directory(), t.filings(), t.variable_specs())
+    return jobs.chunks_to_embed(t.requests(), t.ticker_directory(), _corpus(spark, folder), t.variable_specs())
 
 
 def model_call_budget(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return jobs.model_call_budget(t.requests(), t.ticker_directory(), t.filings(), t.variable_specs())
+    return jobs.model_call_budget(t.requests(), t.ticker_directory(), _corpus(spark, folder), t.variable_specs())
 
 
 # --- model calls (offline stand-in providers) ---------------------------------------------
