@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 from ..config import HASH_BUCKETS, WS
+from .text import let
 
 
 def text_words(col: Column) -> Column:
@@ -36,19 +37,51 @@ def bucket_list(words_col: Column, buckets: int = HASH_BUCKETS) -> Column:
     return F.transform(words_col, lambda w: word_bucket(w, buckets))
 
 
-def bucket_norm2(buckets_col: Column) -> Column:
-    """Squared norm of the count vector of a bucket list.
+def bucket_runs(buckets_col: Column) -> Column:
+    """Counts of a bucket list as ``array<struct<b, n>>``, one entry per bucket present.
 
-    Over the sorted list, the j-th repeat of a bucket raises its count from
-    j - 1 to j and the sum of squares by 2j - 1.
+    The list is sorted natively; run starts are the positions whose bucket
+    differs from the one before, and each count is the distance to the next
+    start. At most ``HASH_BUCKETS`` entries remain, so dot products and norms
+    over them are short.
     """
-    zero = F.struct(F.lit(-1).alias("prev"), F.lit(0).alias("run"), F.lit(0).cast("long").alias("sq"))
 
-    def step(acc: Column, b: Column) -> Column:
-        run = F.when(b == acc["prev"], acc["run"] + 1).otherwise(F.lit(1))
-        return F.struct(b.alias("prev"), run.alias("run"), (acc["sq"] + run * 2 - 1).cast("long").alias("sq"))
+    def from_sorted(s: Column) -> Column:
+        n = F.size(s)
+        starts = F.filter(
+            F.sequence(F.lit(1), n),
+            lambda i: (i == 1) | (F.element_at(s, i) != F.element_at(s, F.greatest(i - 1, F.lit(1)))),
+        )
+
+        def runs(st: Column) -> Column:
+            return F.transform(
+                F.sequence(F.lit(1), F.size(st) - 1),
+                lambda j: F.struct(
+                    F.element_at(s, F.element_at(st, j)).alias("b"),
+                    (F.element_at(st, j + 1) - F.element_at(st, j)).alias("n"),
+                ),
+            )
+
+        return F.when(n == 0, F.array().cast("array<struct<b:int,n:int>>")).otherwise(
+            let(F.concat(starts, F.array(n + 1)), runs)
+        )
+
+    return let(F.array_sort(buckets_col), from_sorted)
+
+
+def runs_norm2(runs: Column) -> Column:
+    """Squared norm of the count vector given by ``bucket_runs``."""
+    return F.aggregate(runs, F.lit(0).cast("long"), lambda acc, r: acc + (r["n"] * r["n"]).cast("long")).cast("double")
 
-    return F.aggregate(F.array_sort(buckets_col), zero, step, lambda acc: acc["sq"]).cast("double")
+
+def runs_dot(runs: Column, dense: Column) -> Column:
+    """Dot product of the count vector given by ``bucket_runs`` with a dense vector."""
+    return F.aggregate(runs, F.lit(0.0), lambda acc, r: acc + r["n"] * F.element_at(dense, r["b"] + 1))
+
+
+def bucket_norm2(buckets_col: Column) -> Column:
+    """Squared norm of the count vector of a bucket list."""
+    return runs_norm2(bucket_runs(buckets_col))
 
 
 def count_vector(buckets_col: Column, buckets: int = HASH_BUCKETS) -> Column:
@@ -64,11 +97,6 @@ def hashed_vector(text_col: Column, buckets: int = HASH_BUCKETS) -> Column:
     return count_vector(bucket_list(text_words(text_col), buckets), buckets)
 
 
-def sparse_dot(buckets_col: Column, dense: Column) -> Column:
-    """Dot product of a bucket list's count vector with a dense vector."""
-    return F.aggregate(buckets_col, F.lit(0.0), lambda acc, b: acc + F.element_at(dense, b + 1))
-
-
 def norm2(vec: Column) -> Column:
     """Squared norm of a vector, in double precision."""
     return F.aggregate(vec, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double"))

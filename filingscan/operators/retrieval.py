@@ -23,11 +23,12 @@ from ..config import DEFAULT_QUERY_TEMPLATE, HASH_BUCKETS, TOP_K
 from ..functions.text import let
 from ..functions.vectors import (
     bucket_list,
-    bucket_norm2,
+    bucket_runs,
     clean_words,
     cosine,
     hashed_vector,
-    sparse_dot,
+    runs_dot,
+    runs_norm2,
 )
 
 # Refuse spec tables larger than this; variables are configuration, not data.
@@ -224,11 +225,11 @@ def variable_pools(chunk_arrays: DataFrame, variables: VariableSet, keys: Sequen
 
 
 def chunk_vector_parts(chunks: Column, buckets: int = HASH_BUCKETS) -> Column:
-    """Bucket list and squared norm of every chunk's stand-in vector."""
+    """Bucket counts and squared norm of every chunk's stand-in vector."""
 
     def parts(c: Column) -> Column:
-        bl = bucket_list(clean_words(c["text"]), buckets)
-        return let(bl, lambda b: F.struct(b.alias("buckets"), bucket_norm2(b).alias("norm2")))
+        runs = bucket_runs(bucket_list(clean_words(c["text"]), buckets))
+        return let(runs, lambda r: F.struct(r.alias("runs"), runs_norm2(r).alias("norm2")))
 
     return F.transform(chunks, parts)
 
@@ -246,7 +247,7 @@ def scored_pools(pools: DataFrame) -> DataFrame:
         c = F.element_at(F.col("chunks"), i + 1)
         vec = F.element_at(F.col("vecs"), i + 1)
         return F.struct(
-            cosine(sparse_dot(vec["buckets"], F.col("qvec")), F.col("qnorm2"), vec["norm2"]).alias("score"),
+            cosine(runs_dot(vec["runs"], F.col("qvec")), F.col("qnorm2"), vec["norm2"]).alias("score"),
             c["section_pos"].alias("section_pos"),
             c["chunk_idx"].alias("chunk_idx"),
             i.alias("i"),
