@@ -76,14 +76,15 @@ def scan_corpus(
 ) -> DataFrame:
     """Scan the filing corpus under its declared schema, for chosen years.
 
-    Extra corpus columns pass through. ``cik_key`` is the CIK text with
-    surrounding white space removed. With ``years`` given, the year filter is
+    Extra corpus columns pass through; rows without a year never qualify.
+    ``cik_key`` is the CIK text with surrounding white space removed. With
+    ``years`` given, the year filter is
     applied to the scan itself, so a corpus partitioned by year reads only those
     folders and a flat one pushes the filter into Parquet.
     """
     from ..functions.text import ws_trim
 
-    raw = spark.read.parquet(path)
+    raw = spark.read.parquet(path).where(F.col("year").isNotNull())
     if years is not None:
         wanted = sorted({int(y) for y in years})
         raw = raw.where(F.col("year").isin(wanted))
