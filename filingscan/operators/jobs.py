@@ -437,3 +437,87 @@ def parsed_reply_column() -> Column:
     from ..functions.replies import parsed_reply
 
     return parsed_reply(F.col("raw_response"), F.col("error"))
+
+
+# --- coverage and latency reports ------------------------------------------------
+
+
+def label_coverage(
+    requests: DataFrame, directory: DataFrame, corpus: DataFrame, specs: DataFrame, labels: DataFrame
+) -> DataFrame:
+    """Per requested year: keys, keys with a filing, and the share of (key, spec variable)
+    pairs that have at least one label, to see where accuracy rests on few labels."""
+    keys = ingest.request_keys(requests)
+    filed = ingest.select_filings(requests, directory, corpus).select(*K).distinct().withColumn("filed", F.lit(True))
+    n_specs = specs.select(F.count(F.lit(1))).scalar()
+    labelled = labels.join(F.broadcast(specs.select("variable").distinct()), "variable", "left_semi").select(
+        *K, "variable"
+    ).distinct().groupBy(*K).agg(F.count(F.lit(1)).alias("n_labelled"))
+    per_key = keys.join(filed, K, "left").join(labelled, K, "left")
+    out = per_key.groupBy("year").agg(
+        F.count(F.lit(1)).alias("n_keys"),
+        F.count(F.when(F.col("filed"), 1)).alias("n_keys_with_filing"),
+        F.coalesce(F.sum("n_labelled"), F.lit(0)).cast("long").alias("n_labelled_pairs"),
+    )
+    n_pairs = F.col("n_keys") * n_specs
+    return out.select(
+        "year", "n_keys", "n_keys_with_filing", n_pairs.cast("long").alias("n_pairs"), "n_labelled_pairs",
+        F.coalesce(F.try_divide(F.col("n_labelled_pairs").cast("double"), n_pairs), F.lit(0.0)).alias("labelled_share"),
+    )
+
+
+def reply_latency(requests: DataFrame, replies: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Hours from a key's first request to the counted reply of each variable, per model.
+
+    Keys are matched on the trimmed, upper-cased company and the year; replies
+    received before the first request (logs replayed from elsewhere) are left out.
+    """
+    first_request = requests.where(F.col("year").isNotNull()).groupBy(
+        company_key(F.col("company")).alias("key"), "year"
+    ).agg(F.min("requested_at").alias("first_requested_at"))
+    counted = extraction.latest_replies(replies).withColumn("key", company_key(F.col("company")))
+    joined = counted.join(first_request, ["key", "year"])
+    hours = (F.unix_micros("received_at") - F.unix_micros("first_requested_at")) / F.lit(3_600_000_000)
+    timed = joined.select("model", hours.alias("hours")).where(F.col("hours") >= 0)
+    q = F.percentile_approx("hours", [0.5, 0.9, 0.99], accuracy)
+    per_model = timed.groupBy("model").agg(
+        F.count(F.lit(1)).alias("n_replies"), q.alias("q"), F.max("hours").alias("max_hours")
+    )
+    return per_model.select(
+        "model", "n_replies",
+        F.col("q")[0].alias("p50_hours"), F.col("q")[1].alias("p90_hours"), F.col("q")[2].alias("p99_hours"),
+        "max_hours",
+    )
+
+
+def filing_changes(corpus: DataFrame, targets: Sequence[str] = TARGET_SECTIONS) -> DataFrame:
+    """For every re-submitted report, whether each target section differs from the first row.
+
+    Only rows of (CIK, year) keys with more than one row are read with their
+    text; the key table is small next to the corpus.
+    """
+    from ..functions.keys import cik_number
+
+    keyed = corpus.select("source_pos", "year", cik_number(F.col("cik")).alias("cik_num")).where(
+        F.col("cik_num").isNotNull()
+    )
+    groups = keyed.groupBy("cik_num", "year").agg(
+        F.min("source_pos").alias("first_source_pos"), F.count(F.lit(1)).alias("n")
+    ).where(F.col("n") > 1).drop("n")
+    rows = keyed.join(groups, ["cik_num", "year"]).select("source_pos", "cik_num", "year", "first_source_pos")
+    subset = corpus.join(small_side(rows.select("source_pos")), "source_pos", "left_semi")
+    sections = text.clean_sections(text.unpivot_sections(subset, targets)).select(
+        "source_pos", "section", "text", word_count(F.col("text")).alias("n_words")
+    )
+    with_keys = sections.join(rows, "source_pos")
+    first = with_keys.where(F.col("source_pos") == F.col("first_source_pos")).select(
+        "cik_num", "year", "section", F.col("text").alias("first_text"), F.col("n_words").alias("first_words")
+    )
+    later = with_keys.where(F.col("source_pos") != F.col("first_source_pos"))
+    joined = later.join(first, ["cik_num", "year", "section"])
+    return joined.select(
+        "cik_num", "year", "section", "source_pos", "first_source_pos",
+        (F.col("text") != F.col("first_text")).alias("changed"),
+        F.col("first_words").cast("long").alias("first_words"),
+        F.col("n_words").cast("long").alias("later_words"),
+    )

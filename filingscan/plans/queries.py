@@ -463,3 +463,20 @@ def stream_extract_requests(spark: SparkSession, folder: str) -> DataFrame:
         spark, folder, "extraction_requests.parquet", t.ticker_directory(), t.filings(), t.variable_specs(),
         t.ground_truth(), PatternExtractor(), run_folder(spark, "stream_extract_requests"),
     )
+
+
+# --- coverage and latency reports ----------------------------------------------------------
+
+
+def label_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return jobs.label_coverage(t.requests(), t.ticker_directory(), t.filings(), t.variable_specs(), t.ground_truth())
+
+
+def reply_latency(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return jobs.reply_latency(t.requests(), t.model_replies())
+
+
+def filing_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.filing_changes(_corpus(spark, folder))
