@@ -343,7 +343,10 @@ def extract_and_score(
     """
     spark = requests.sparkSession
     wanted = load_ground_truth(labels, requests)
-    contexts = requested_contexts(requests, directory, corpus, specs, k)
+    # Contexts feed both the prompts and the empty records of pools without
+    # evidence; writing them once keeps retrieval from running twice.
+    requested_contexts(requests, directory, corpus, specs, k).write.mode("overwrite").parquet(f"{work_path}/contexts")
+    contexts = spark.read.parquet(f"{work_path}/contexts")
     with_hits = contexts.where(F.col("n_hits") > 0)
     prompts = extraction.render_prompts(with_hits, filing_type, keys=FILING_KEYS)
     calls = extraction.call_extractor(prompts, provider, keys=FILING_KEYS)

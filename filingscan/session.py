@@ -12,7 +12,7 @@ log = logging.getLogger(__name__)
 
 # A side is broadcast only when it has at most this many rows; beyond that the
 # join falls back to a shuffle on its keys.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 200_000
 
 
 def recommended_conf() -> dict[str, str]:
