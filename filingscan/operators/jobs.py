@@ -25,7 +25,7 @@ from ..functions.keys import company_key
 from ..functions.text import let, word_count, ws_trim
 from ..functions.text import chunk_counts as chunk_count_expr
 from ..schemas import CHUNKS
-from ..session import require_rows, small_side
+from ..session import require_rows, small_side, spread
 from . import evaluation, extraction, ingest, retrieval, text
 
 FILING_KEYS = ("company", "year", "source_pos")
@@ -87,7 +87,7 @@ def first_filing_chunks(
     min_chars: int = MIN_SECTION_CHARS,
 ) -> DataFrame:
     """Chunks of the first filing of every requested key, one row per chunk."""
-    filings = ingest.first_filing(requests, directory, corpus)
+    filings = spread(ingest.first_filing(requests, directory, corpus))
     chunks = text.chunk_filings(filings, size, overlap, min_chars, keys=FILING_KEYS)
     return chunks.select("company", "year", "chunk_id", "source_pos", "section", "section_pos", "chunk_idx", "text")
 
@@ -113,7 +113,7 @@ def model_call_budget(
 
     Chunk counts follow from section word counts, so no chunk text is built.
     """
-    filings = ingest.first_filing(requests, directory, corpus)
+    filings = spread(ingest.first_filing(requests, directory, corpus))
     n = filing_chunk_count(filings)
     n_specs = specs.select(F.count(F.lit(1))).scalar()
     return filings.select(
@@ -189,7 +189,7 @@ def pool_tier_counts(pools: DataFrame) -> DataFrame:
 
 def chunks_to_embed(requests: DataFrame, directory: DataFrame, corpus: DataFrame, specs: DataFrame) -> DataFrame:
     """Chunks of requested filings that some variable's pool holds; only these need vectors."""
-    filings = ingest.first_filing(requests, directory, corpus)
+    filings = spread(ingest.first_filing(requests, directory, corpus))
     chunks = text.filing_chunk_array(filings, keys=FILING_KEYS)
     pools = retrieval.variable_pools(chunks, retrieval.VariableSet.from_specs(specs), keys=FILING_KEYS)
     members = pools.select(
@@ -213,7 +213,7 @@ def label_filings(labels: DataFrame, directory: DataFrame, corpus: DataFrame) ->
 
 def evidence_texts(corpus: DataFrame, source_pos: DataFrame, specs: DataFrame, k: int) -> DataFrame:
     """Lower-cased texts of the top ``k`` hits per (source_pos, variable), best first."""
-    rows = corpus.join(small_side(source_pos.select("source_pos").distinct()), "source_pos", "left_semi")
+    rows = spread(corpus.join(small_side(source_pos.select("source_pos").distinct()), "source_pos", "left_semi"))
     ranked = corpus_ranked(rows, specs, k)
     texts = F.transform("ranked", lambda r: F.lower(F.element_at(F.col("chunks"), r["i"] + 1)["text"]))
     return ranked.select("source_pos", "variable", texts.alias("evidence"))
@@ -284,7 +284,7 @@ def request_status(
 ) -> DataFrame:
     """One status row per requested key: filing, chunks, replies, labels and matches."""
     keys = ingest.request_keys(requests)
-    filings = ingest.first_filing(requests, directory, corpus)
+    filings = spread(ingest.first_filing(requests, directory, corpus))
     chunked = filings.select("company", "year", "source_pos", filing_chunk_count(filings).alias("n_chunks"))
     spec_vars = specs.select("variable").distinct()
     replied = (
@@ -313,7 +313,7 @@ def request_status(
 
 def requested_contexts(requests: DataFrame, directory: DataFrame, corpus: DataFrame, specs: DataFrame, k: int = TOP_K) -> DataFrame:
     """Pools of every requested filing and variable with their assembled context."""
-    filings = ingest.first_filing(requests, directory, corpus)
+    filings = spread(ingest.first_filing(requests, directory, corpus))
     chunks = text.filing_chunk_array(filings, keys=FILING_KEYS)
     pools = retrieval.variable_pools(chunks, retrieval.VariableSet.from_specs(specs), keys=FILING_KEYS)
     ranked = retrieval.ranked_pools(retrieval.scored_pools(pools), k)
@@ -407,7 +407,7 @@ def retry_failed_replies(
     targets = keyed.join(
         first.select(F.col("company").alias("_key"), "year", "source_pos"), ["_key", "year"]
     ).select("company", "year", "variable", "source_pos")
-    rows = corpus.join(small_side(targets.select("source_pos").distinct()), "source_pos", "left_semi")
+    rows = spread(corpus.join(small_side(targets.select("source_pos").distinct()), "source_pos", "left_semi"))
     contexts = corpus_contexts(rows, specs, k)
     prompts = extraction.render_prompts(
         contexts.join(targets, ["source_pos", "variable"]), filing_type, keys=("company", "year", "source_pos")
@@ -508,7 +508,7 @@ def filing_changes(corpus: DataFrame, targets: Sequence[str] = TARGET_SECTIONS)
         F.min("source_pos").alias("first_source_pos"), F.count(F.lit(1)).alias("n")
     ).where(F.col("n") > 1).drop("n")
     rows = keyed.join(groups, ["cik_num", "year"]).select("source_pos", "cik_num", "year", "first_source_pos")
-    subset = corpus.join(small_side(rows.select("source_pos")), "source_pos", "left_semi")
+    subset = spread(corpus.join(small_side(rows.select("source_pos")), "source_pos", "left_semi"))
     sections = text.clean_sections(text.unpivot_sections(subset, targets)).select(
         "source_pos", "section", "text", word_count(F.col("text")).alias("n_words")
     )

@@ -66,7 +66,7 @@ def chunking_sweep(spark: SparkSession, folder: str) -> DataFrame:
 def store_chunks(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     path = run_folder(spark, "store_chunks") + "/chunks"
-    return jobs.store_chunks(t.requests(), t.ticker_directory(), _corpus(spark, folder), path)
+    return jobs.store_chunks(t.requests(), t.ticker_directory(), t.filings(), path)
 
 
 # --- corpus profiles -------------------------------------------------------------
@@ -234,18 +234,18 @@ def ground_truth_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def evidence_recall(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return jobs.evidence_recall(t.ground_truth(), t.ticker_directory(), _corpus(spark, folder), t.variable_specs())
+    return jobs.evidence_recall(t.ground_truth(), t.ticker_directory(), t.filings(), t.variable_specs())
 
 
 def topk_sweep(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return jobs.topk_sweep(t.ground_truth(), t.ticker_directory(), _corpus(spark, folder), t.variable_specs())
+    return jobs.topk_sweep(t.ground_truth(), t.ticker_directory(), t.filings(), t.variable_specs())
 
 
 def request_status(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return jobs.request_status(
-        t.requests(), t.ticker_directory(), _corpus(spark, folder), t.variable_specs(), t.ground_truth(), t.model_replies()
+        t.requests(), t.ticker_directory(), t.filings(), t.variable_specs(), t.ground_truth(), t.model_replies()
     )
 
 
@@ -346,12 +346,12 @@ def render_prompts(spark: SparkSession, folder: str) -> DataFrame:
 
 def chunks_to_embed(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return jobs.chunks_to_embed(t.requests(), t.ticker_directory(), _corpus(spark, folder), t.variable_specs())
+    return jobs.chunks_to_embed(t.requests(), t.ticker_directory(), t.filings(), t.variable_specs())
 
 
 def model_call_budget(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return jobs.model_call_budget(t.requests(), t.ticker_directory(), _corpus(spark, folder), t.variable_specs())
+    return jobs.model_call_budget(t.requests(), t.ticker_directory(), t.filings(), t.variable_specs())
 
 
 # --- model calls (offline stand-in providers) ---------------------------------------------
@@ -395,7 +395,7 @@ def retry_failed_replies(spark: SparkSession, folder: str) -> DataFrame:
     """Re-ask, with the offline extractor, every counted reply that failed or was unparsable."""
     t = Tables(spark, folder)
     return jobs.retry_failed_replies(
-        t.model_replies(), t.ticker_directory(), _corpus(spark, folder), t.variable_specs(),
+        t.model_replies(), t.ticker_directory(), t.filings(), t.variable_specs(),
         PatternExtractor(), run_folder(spark, "retry_failed_replies"),
     )
 
@@ -404,7 +404,7 @@ def extract_and_score(spark: SparkSession, folder: str) -> DataFrame:
     """The whole job with the offline extractor: results per label of the requested filings."""
     t = Tables(spark, folder)
     return jobs.extract_and_score(
-        t.requests(), t.ticker_directory(), _corpus(spark, folder), t.variable_specs(), t.ground_truth(),
+        t.requests(), t.ticker_directory(), t.filings(), t.variable_specs(), t.ground_truth(),
         PatternExtractor(), run_folder(spark, "extract_and_score"),
     )
 
@@ -479,4 +479,4 @@ def reply_latency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filing_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.filing_changes(_corpus(spark, folder))
+    return jobs.filing_changes(Tables(spark, folder).filings())

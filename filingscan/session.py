@@ -67,12 +67,16 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast if it holds at most ``max_rows`` rows.
 
-    The count stops after ``max_rows + 1`` rows, so the check is bounded. A side
-    above the limit is returned unmarked and the join shuffles instead.
+    The count stops after ``max_rows + 1`` rows, so the check is bounded. The
+    side is cached while it is checked, so the join does not compute it again
+    (a lost executor only means recomputing it from its lineage). A side above
+    the limit is returned unmarked and the join shuffles instead.
     """
-    n = df.limit(max_rows + 1).count()
+    cached = df.cache()
+    n = cached.limit(max_rows + 1).count()
     if n <= max_rows:
-        return F.broadcast(df)
+        return F.broadcast(cached)
+    cached.unpersist()
     log.info("side has over %d rows; joining by shuffle", max_rows)
     return df
 
