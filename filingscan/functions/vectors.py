@@ -24,11 +24,18 @@ def text_words(col: Column) -> Column:
 
 
 def clean_words(clean_col: Column) -> Column:
-    """Lower-cased words of already cleaned text (single spaces, no ends)."""
-    return F.filter(F.split(F.lower(clean_col), " "), lambda w: w != "")
+    """Lower-cased words of already cleaned text (single spaces, no ends); none for ''."""
+    return F.when(clean_col == "", F.array().cast("array<string>")).otherwise(F.split(F.lower(clean_col), " "))
 
 
 def word_bucket(word: Column, buckets: int = HASH_BUCKETS) -> Column:
+    """Bucket of a word: the first 8 hex digits of its MD5, as an unsigned integer, mod ``buckets``.
+
+    For 64 buckets only the low six bits of that integer matter, and they lie in
+    its last two hex digits (the 7th and 8th of the digest), so only those are read.
+    """
+    if buckets == 64:
+        return (F.conv(F.substring(F.md5(word), 7, 2), 16, 10).cast("int") % 64).cast("int")
     return F.pmod(F.conv(F.substring(F.md5(word), 1, 8), 16, 10).cast("long"), F.lit(buckets)).cast("int")
 
 
