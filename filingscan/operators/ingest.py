@@ -145,8 +145,11 @@ def select_filings(requests: DataFrame, directory: DataFrame, corpus: DataFrame)
         forms,
         (corpus_keys["year"] == forms["year"]) & (corpus_keys["cik_key"] == forms["cik_text"]),
     ).select(forms["company"], forms["year"], corpus_keys["source_pos"], forms["spelling"], forms["priority"])
-    best = cand.groupBy(*K).agg(F.min("priority").alias("priority"))
-    return cand.join(best, K + ["priority"], "left_semi").select("company", "year", "source_pos", "spelling")
+    # One shuffle of key columns by K; candidate groups are a few rows each.
+    best = F.min("priority").over(Window.partitionBy(*K))
+    return cand.withColumn("best", best).where(F.col("priority") == F.col("best")).select(
+        "company", "year", "source_pos", "spelling"
+    )
 
 
 def first_filing(requests: DataFrame, directory: DataFrame, corpus: DataFrame) -> DataFrame:
