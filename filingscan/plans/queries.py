@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..operators import evaluation, extraction, ingest, jobs, profile, requests as req_ops, retrieval, text, vectors
 from ..providers import HashedWordEmbedder, PatternExtractor
 from ..session import run_folder, spread
-from ..sources.tables import Tables, scan_corpus
+from ..sources.tables import Tables, scan_corpus as scan_corpus_files
 from ..streaming import streams
 
 
@@ -141,8 +141,8 @@ def resolve_companies(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.resolve_companies(t.requests(), t.ticker_directory())
 
 
-def scan_corpus_all(spark: SparkSession, folder: str) -> DataFrame:
-    return scan_corpus(spark, Tables(spark, folder).path("annual_filings")).select(
+def scan_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    return scan_corpus_files(spark, Tables(spark, folder).path("annual_filings")).select(
         "source_pos", "filename", "cik", "cik_key", "year",
         "section_1", "section_1A", "section_2", "section_7", "section_7A", "section_8",
     )

@@ -118,7 +118,7 @@ def test_empty_results_still_give_an_overall_row(spark):
 
 
 def test_recorded_run_replays_to_14_of_15(spark):
-    # The saved values of one published run (one filing, three variables).
+    # Labels and extracted values recorded for one filing and three variables.
     truth = {
         "Total Revenues": ["49,746", "47,389", "49,520", "48,802", "46,506"],
         "Net Income": ["3,701", "3,348", "3,326", "3,268", "4,169"],
