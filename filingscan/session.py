@@ -64,6 +64,15 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df
 
 
+_CACHED_SIDES: list[DataFrame] = []
+
+
+def release_small_sides() -> None:
+    """Unpersist the sides cached by ``small_side``; long-running loops call it per iteration."""
+    while _CACHED_SIDES:
+        _CACHED_SIDES.pop().unpersist()
+
+
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast if it holds at most ``max_rows`` rows.
 
@@ -75,6 +84,7 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     cached = df.cache()
     n = cached.limit(max_rows + 1).count()
     if n <= max_rows:
+        _CACHED_SIDES.append(cached)
         return F.broadcast(cached)
     cached.unpersist()
     log.info("side has over %d rows; joining by shuffle", max_rows)
