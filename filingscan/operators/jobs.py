@@ -364,12 +364,20 @@ def extract_and_score(
 def replay_scoring(requests: DataFrame, labels: DataFrame, replies: DataFrame, work_path: str) -> DataFrame:
     """Score logged replies against the labels of the requested filings.
 
-    Writes the results as CSV (``work_path/results``) and the accuracy per
-    filing and overall (``work_path/accuracy``); returns the results.
+    The counted reply of every labelled key is parsed once and kept, parse
+    failures with their error (``work_path/replies``); a failed parse scores as
+    an empty list and never stops the job. Writes the results as CSV
+    (``work_path/results``) and the accuracy per filing and overall
+    (``work_path/accuracy``); returns the results.
     """
     spark = requests.sparkSession
     wanted = load_ground_truth(labels, requests)
-    results = evaluation.build_results(wanted, replies)
+    counted = extraction.counted_replies(replies).join(
+        wanted.select("company", "year", "variable").distinct(), ["company", "year", "variable"], "left_semi"
+    )
+    counted.write.mode("overwrite").parquet(f"{work_path}/replies")
+    parsed = spark.read.parquet(f"{work_path}/replies")
+    results = evaluation.results_from_counted(wanted, parsed)
     results.write.mode("overwrite").parquet(f"{work_path}/results_table")
     table = spark.read.parquet(f"{work_path}/results_table")
     evaluation.write_results(table, f"{work_path}/results")
