@@ -246,8 +246,10 @@ def cache_filings(
     to ``rejects_path`` with a run id. Returns the cache after the run.
     """
     spark = requests.sparkSession
-    cached_keys = read_cache(spark, cache_path).select(*K).distinct()
     selected = select_filings(requests, directory, corpus).select(*K, "source_pos")
+    # Only the year folders of this run's keys are read from the cache.
+    years = selected.select("year").distinct()
+    cached_keys = read_cache(spark, cache_path).join(years, "year", "left_semi").select(*K).distinct()
     new_keys = selected.join(cached_keys, K, "left_anti")
     new_rows = cache_rows(new_keys, corpus).repartition(*K)
     new_rows.write.mode("append").partitionBy("year").parquet(cache_path)

@@ -45,16 +45,6 @@ def load_ground_truth(labels: DataFrame, requests: DataFrame) -> DataFrame:
     return require_rows(out.select("company", "year", "variable", "value"), "labels for the requested keys")
 
 
-def read_ground_truth_csv(spark, path: str) -> DataFrame:
-    """Labels from a CSV file with a header; blanks read as null, year as integer."""
-    return (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .schema("company string, year int, variable string, value string")
-        .csv(path)
-    )
-
-
 def ground_truth_audit(labels: DataFrame, directory: DataFrame, corpus: DataFrame, specs: DataFrame) -> DataFrame:
     """Label groups flagged as repeated, blank, of unknown variable or without a filing."""
     groups = labels.groupBy("company", "year", "variable", "value").agg(F.count(F.lit(1)).alias("n_copies"))
