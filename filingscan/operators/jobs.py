@@ -301,15 +301,41 @@ def request_status(
 # --- the whole pipeline --------------------------------------------------------
 
 
-def requested_contexts(requests: DataFrame, directory: DataFrame, corpus: DataFrame, specs: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Pools of every requested filing and variable with their assembled context."""
+def requested_contexts(
+    requests: DataFrame,
+    directory: DataFrame,
+    corpus: DataFrame,
+    specs: DataFrame,
+    k: int = TOP_K,
+    embedder=None,
+    work_path: str | None = None,
+) -> DataFrame:
+    """Pools of every requested filing and variable with their assembled context.
+
+    Without ``embedder`` the stand-in vectors are computed inside each filing
+    row. With one, pooled chunks are embedded by the provider (vectors kept
+    under ``work_path``) and the k best per pool are gathered into contexts;
+    pools without a hit get an empty context.
+    """
     filings = spread(ingest.first_filing(requests, directory, corpus))
     chunks = text.filing_chunk_array(filings, keys=FILING_KEYS)
-    pools = retrieval.variable_pools(chunks, retrieval.VariableSet.from_specs(specs), keys=FILING_KEYS)
-    ranked = retrieval.ranked_pools(retrieval.scored_pools(pools), k)
-    ctx = extraction.context_from_ranked(F.col("ranked"), F.col("chunks"))
-    return ranked.select(*FILING_KEYS, "variable", ctx.alias("c")).select(
-        *FILING_KEYS, "variable", "c.context", "c.n_hits", "c.n_words"
+    if embedder is None:
+        pools = retrieval.variable_pools(chunks, retrieval.VariableSet.from_specs(specs), keys=FILING_KEYS)
+        ranked = retrieval.ranked_pools(retrieval.scored_pools(pools), k)
+        ctx = extraction.context_from_ranked(F.col("ranked"), F.col("chunks"))
+        return ranked.select(*FILING_KEYS, "variable", ctx.alias("c")).select(
+            *FILING_KEYS, "variable", "c.context", "c.n_hits", "c.n_words"
+        )
+    if work_path is None:
+        raise ValueError("provider embeddings need a work_path to keep the vectors")
+    hits = retrieval.retrieve_with_provider(chunks, specs, embedder, f"{work_path}/vectors", k, keys=FILING_KEYS)
+    contexts = extraction.assemble_context(hits, keys=FILING_KEYS)
+    pools = retrieval.variable_pools(chunks, retrieval.VariableSet.from_specs(specs), keys=FILING_KEYS).select(
+        *FILING_KEYS, "variable"
+    )
+    return pools.join(contexts, [*FILING_KEYS, "variable"], "left").select(
+        *FILING_KEYS, "variable", "context",
+        F.coalesce("n_hits", F.lit(0)).alias("n_hits"), F.coalesce("n_words", F.lit(0)).cast("long").alias("n_words"),
     )
 
 
@@ -323,9 +349,13 @@ def extract_and_score(
     work_path: str,
     k: int = TOP_K,
     filing_type: str = FILING_TYPE,
+    embedder=None,
 ) -> DataFrame:
     """Resolve, chunk, retrieve, extract with a model and score every requested filing.
 
+    ``embedder`` (optional) is an embedding provider for retrieval; without it
+    the stand-in vectors are used.
+
     Labels are checked before any model call. Model replies are written to
     ``work_path/replies`` before they are used, so later steps and retries
     never call the model twice for a prompt; results go to ``work_path/results``
@@ -335,7 +365,9 @@ def extract_and_score(
     wanted = load_ground_truth(labels, requests)
     # Contexts feed both the prompts and the empty records of pools without
     # evidence; writing them once keeps retrieval from running twice.
-    requested_contexts(requests, directory, corpus, specs, k).write.mode("overwrite").parquet(f"{work_path}/contexts")
+    requested_contexts(requests, directory, corpus, specs, k, embedder, work_path).write.mode("overwrite").parquet(
+        f"{work_path}/contexts"
+    )
     contexts = spark.read.parquet(f"{work_path}/contexts")
     with_hits = contexts.where(F.col("n_hits") > 0)
     prompts = extraction.render_prompts(with_hits, filing_type, keys=FILING_KEYS)

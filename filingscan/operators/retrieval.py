@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType
 
 from ..config import DEFAULT_QUERY_TEMPLATE, HASH_BUCKETS, TOP_K
@@ -26,7 +26,9 @@ from ..functions.vectors import (
     bucket_runs,
     clean_words,
     cosine,
+    dot,
     hashed_vector,
+    norm2,
     runs_dot,
     runs_norm2,
 )
@@ -394,3 +396,67 @@ def keyword_hits(chunks: DataFrame, specs: DataFrame) -> DataFrame:
         F.coalesce("n_in_scope", F.lit(0)).cast("long").alias("n_in_scope"),
         F.coalesce("n_filings", F.lit(0)).cast("long").alias("n_filings"),
     )
+
+
+def retrieve_with_provider(
+    chunk_arrays: DataFrame,
+    specs: DataFrame,
+    provider,
+    work_path: str,
+    k: int = TOP_K,
+    keys: Sequence[str] = ("source_pos",),
+) -> DataFrame:
+    """Top ``k`` chunks per filing and variable, scored with vectors from an embedding provider.
+
+    Pools are decided in-row as in ``retrieve``; only chunks that some pool
+    holds are embedded, each once, in calls of at most 100 texts, and the
+    vectors are written to ``work_path`` before they are used, so a retried
+    task or a later step never calls the provider again for them. Query
+    vectors are embedded once per job. Scores are exact cosines; the top k per
+    pool keeps the same order as ``retrieve`` (score, then section position,
+    then chunk index, all descending), limited before the shuffle.
+    """
+    from ..session import small_side
+    from .extraction import embed_texts
+
+    check_k(k)
+    spark = chunk_arrays.sparkSession
+    keys = list(keys)
+    pools = variable_pools(chunk_arrays, VariableSet.from_specs(specs), keys)
+    members = pools.select(*keys, "variable", F.explode("pool_idx").alias("i"))
+    needed = small_side(members.select(*keys, "i").distinct())
+    chunk_rows = chunk_arrays.select(*keys, F.posexplode("chunks").alias("i", "c")).join(needed, [*keys, "i"], "left_semi")
+    to_embed = chunk_rows.select(*keys, "i", F.col("c.text").alias("text"))
+    embed_texts(to_embed, provider).select(*keys, "i", "embedding").write.mode("overwrite").parquet(
+        f"{work_path}/chunk_vectors"
+    )
+    queries = specs.select("variable", F.coalesce("query", F.lit("")).alias("query"))
+    embed_texts(queries, provider, text_col="query").select("variable", "embedding").write.mode("overwrite").parquet(
+        f"{work_path}/query_vectors"
+    )
+    vectors = spark.read.parquet(f"{work_path}/chunk_vectors").withColumn("n2", norm2(F.col("embedding")))
+    qvecs = spark.read.parquet(f"{work_path}/query_vectors").select(
+        "variable", F.col("embedding").alias("q"), norm2(F.col("embedding")).alias("qn2")
+    )
+    details = chunk_arrays.select(*keys, F.posexplode("chunks").alias("i", "c")).join(needed, [*keys, "i"], "left_semi")
+    scored = (
+        members.join(vectors, [*keys, "i"])
+        .join(F.broadcast(qvecs), "variable")
+        .join(details, [*keys, "i"])
+        .select(
+            *keys,
+            "variable",
+            F.col("c.chunk_id").alias("chunk_id"),
+            F.col("c.section").alias("section"),
+            F.col("c.section_pos").alias("section_pos"),
+            F.col("c.chunk_idx").alias("chunk_idx"),
+            F.col("c.text").alias("text"),
+            cosine(dot(F.col("embedding"), F.col("q")), F.col("n2"), F.col("qn2")).alias("score"),
+        )
+    )
+    order = Window.partitionBy(*keys, "variable").orderBy(
+        F.desc("score"), F.desc("section_pos"), F.desc("chunk_idx")
+    )
+    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        *keys, "variable", "rank", "chunk_id", "section", "score", "text", "section_pos", "chunk_idx"
+    )

@@ -164,3 +164,20 @@ def test_chunk_count_closed_form_matches_chunks(spark, sf001):
     built = text.chunk_filings(corpus).groupBy("source_pos").agg(F.count(F.lit(1)).alias("n"))
     got = {r.source_pos: r.n for r in counted.collect() if r.n}
     assert got == {r.source_pos: r.n for r in built.collect()}
+
+
+def test_provider_vectors_rank_like_the_in_row_stand_in(spark, sf001, tmp_path):
+    from filingscan.providers import HashedWordEmbedder
+    from filingscan.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    chunks = text.filing_chunk_array(t.filings())
+    in_row = retrieval.retrieve(chunks, retrieval.VariableSet.from_specs(t.variable_specs()))
+    provided = retrieval.retrieve_with_provider(chunks, t.variable_specs(), HashedWordEmbedder(), str(tmp_path / "v"))
+    cols = ["source_pos", "variable", "rank", "chunk_id"]
+    a = sorted(tuple(r) for r in in_row.select(cols).collect())
+    b = sorted(tuple(r) for r in provided.select(cols).collect())
+    assert a == b
+    scores_a = {(r.source_pos, r.variable, r.rank): r.score for r in in_row.collect()}
+    for r in provided.collect():
+        assert abs(r.score - scores_a[(r.source_pos, r.variable, r.rank)]) < 1e-12

@@ -101,3 +101,11 @@ def test_no_call_for_pools_without_evidence(spark, tmp_path):
     calls = spark.createDataFrame([(2, "V", '{"values": ["5"]}', None)], "source_pos long, variable string, raw_response string, error string")
     got = {r.source_pos: (list(r["values"]), r.called) for r in extraction.extract_all(pools, calls).collect()}
     assert got == {1: ([], False), 2: (["5"], True)}
+
+
+def test_whole_job_with_provider_vectors_equals_in_row_vectors(spark, sf001, tmp_path):
+    t = Tables(spark, sf001)
+    args = (t.requests(), t.ticker_directory(), t.filings(), t.variable_specs(), t.ground_truth(), PatternExtractor())
+    in_row = jobs.extract_and_score(*args, str(tmp_path / "a"))
+    provided = jobs.extract_and_score(*args, str(tmp_path / "b"), embedder=HashedWordEmbedder())
+    assert in_row.exceptAll(provided).count() == 0 and provided.exceptAll(in_row).count() == 0
