@@ -86,11 +86,6 @@ def runs_dot(runs: Column, dense: Column) -> Column:
     return F.aggregate(runs, F.lit(0.0), lambda acc, r: acc + r["n"] * F.element_at(dense, r["b"] + 1))
 
 
-def bucket_norm2(buckets_col: Column) -> Column:
-    """Squared norm of the count vector of a bucket list."""
-    return runs_norm2(bucket_runs(buckets_col))
-
-
 def count_vector(buckets_col: Column, buckets: int = HASH_BUCKETS) -> Column:
     """Dense count vector (``array<double>``) of a bucket list."""
     return F.transform(

@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ..config import (
-    ALL_SECTIONS,
     CHUNK_OVERLAP,
     CHUNK_SIZE,
     EMBED_BATCH,
