@@ -28,3 +28,20 @@ def test_vector_top_k_limits_before_the_shuffle(spark, sf001):
     plan = _plan(vectors.embedding_neighbors(Tables(spark, sf001).embeddings()))
     assert "WindowGroupLimit" in plan and "Partial" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from filingscan.operators import evaluation
+
+    t = Tables(spark, sf001)
+    vs = retrieval.VariableSet.from_specs(t.variable_specs())
+    cols = ["source_pos", "variable", "rank", "chunk_id", "score"]
+
+    def hits(corpus):
+        return sorted(tuple(r) for r in retrieval.retrieve(text.filing_chunk_array(corpus), vs).select(cols).collect())
+
+    assert hits(t.filings().repartition(1)) == hits(t.filings().repartition(7, "year"))
+    labels, replies = t.ground_truth(), t.model_replies()
+    a = evaluation.build_results(labels.repartition(1), replies.repartition(1))
+    b = evaluation.build_results(labels.repartition(5), replies.repartition(3, "model"))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
