@@ -164,12 +164,18 @@ def render_prompts(contexts: DataFrame, filing_type: str = FILING_TYPE, keys: Se
 # --- model calls -----------------------------------------------------------
 
 
-def call_extractor(prompts: DataFrame, provider, keys: Sequence[str] = ("source_pos",)) -> DataFrame:
+def call_extractor(
+    prompts: DataFrame, provider, keys: Sequence[str] = ("source_pos",), max_concurrent: int | None = None
+) -> DataFrame:
     """One chat call per prompt; keeps the raw reply, or the error when the call fails.
 
     ``provider`` is a factory returning ``complete(system, user) -> str``; it is
     built once per task on the worker. One failed call affects only its row.
+    ``max_concurrent`` caps the tasks calling the model at once (a hosted
+    model's rate limit), by spreading the prompts over that many partitions.
     """
+    if max_concurrent is not None:
+        prompts = prompts.repartition(max_concurrent)
     key_fields = [f for f in prompts.schema.fields if f.name in (*keys, "variable")]
     schema = StructType(key_fields + [StructField("raw_response", StringType()), StructField("error", StringType())])
     names = [f.name for f in key_fields]
@@ -194,12 +200,17 @@ def call_extractor(prompts: DataFrame, provider, keys: Sequence[str] = ("source_
     return prompts.mapInPandas(run, schema)
 
 
-def embed_texts(df: DataFrame, provider, text_col: str = "text", batch: int = EMBED_BATCH) -> DataFrame:
+def embed_texts(
+    df: DataFrame, provider, text_col: str = "text", batch: int = EMBED_BATCH, max_concurrent: int | None = None
+) -> DataFrame:
     """Add ``embedding array<double>`` by calling an embedding provider in batches.
 
     Each call sends at most ``batch`` texts; a reply of the wrong length fails the
-    task, so vectors are never paired with the wrong text.
+    task, so vectors are never paired with the wrong text. ``max_concurrent``
+    caps the tasks calling the provider at once.
     """
+    if max_concurrent is not None:
+        df = df.repartition(max_concurrent)
     schema = StructType(df.schema.fields + [StructField("embedding", ArrayType(DoubleType()))])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
