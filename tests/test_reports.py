@@ -63,3 +63,37 @@ def test_filing_changes_compare_with_first_row(spark, odd):
         first = sections.loc[(r.first_source_pos, r.section), "text"]
         assert r.changed == (later != first)
         assert r.first_source_pos < r.source_pos
+
+
+def test_vocabulary_estimate_within_five_percent(spark, sf01):
+    from filingscan.operators import profile
+
+    corpus = Tables(spark, sf01).filings()
+    got = {r.section: (r.n_words, r.n_distinct) for r in profile.approx_vocabulary(corpus).collect()}
+    sections = text.clean_sections(text.unpivot_sections(corpus)).toPandas()
+    for section, part in sections.groupby("section"):
+        words = [w.lower() for t in part["text"] if t for w in t.split(" ")]
+        if not words:
+            assert section not in got
+            continue
+        n, d = got[section]
+        assert n == len(words)
+        assert abs(d - len(set(words))) <= 0.05 * len(set(words))
+
+
+def test_word_count_quantiles_within_one_percent_of_rank(spark, sf01):
+    from filingscan.operators import profile
+
+    corpus = Tables(spark, sf01).filings()
+    got = {r.section: r for r in profile.section_length_quantiles(corpus).collect()}
+    kept = text.kept_sections(corpus).toPandas()
+    for section, part in kept.groupby("section"):
+        counts = np.sort(np.array([len(t.split(" ")) for t in part["text"]]))
+        r = got[section]
+        assert r.n == len(counts)
+        for q, value in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            assert value in set(counts.tolist())
+            lo = np.searchsorted(counts, value, side="left")
+            hi = np.searchsorted(counts, value, side="right")
+            target = q * len(counts)
+            assert lo - 0.01 * len(counts) - 1 <= target <= hi + 0.01 * len(counts) + 1
