@@ -26,44 +26,54 @@ def _corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unpivot_sections(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per corpus row and target section, in section order; missing sections are null."""
     return text.unpivot_sections(_corpus(spark, folder))
 
 
 def clean_sections(spark: SparkSession, folder: str) -> DataFrame:
+    """Target sections with white-space runs folded to one space and trimmed, with their length."""
     return text.clean_sections(text.unpivot_sections(_corpus(spark, folder)))
 
 
 def drop_short_sections(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned target sections long enough to chunk (200 characters or more)."""
     return text.kept_sections(_corpus(spark, folder))
 
 
 def chunk_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Word windows of every kept section, with their word counts."""
     return text.chunk_words(text.kept_sections(_corpus(spark, folder))).select(
         "source_pos", "section", "section_pos", "chunk_idx", "text", "n_words"
     )
 
 
 def chunk_filings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every corpus row cut into named chunks (section, window index, text)."""
     return text.chunk_filings(_corpus(spark, folder))
 
 
 def chunk_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The free-text document table cleaned and chunked by the filing rules."""
     return text.chunk_documents(spread(Tables(spark, folder).documents()))
 
 
 def chunk_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Words, chunks and chunked words (overlap counted twice) per kept section."""
     return text.chunk_stats(_corpus(spark, folder))
 
 
 def chunk_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each kept section's chunks cover all its words in order."""
     return text.chunk_coverage_audit(_corpus(spark, folder))
 
 
 def chunking_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Chunk counts and sizes for several window sizes and overlaps, in one pass."""
     return text.chunking_sweep(_corpus(spark, folder))
 
 
 def store_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Chunks of every requested filing written as a durable table and read back with counts."""
     t = Tables(spark, folder)
     path = run_folder(spark, "store_chunks") + "/chunks"
     return jobs.store_chunks(t.requests(), t.ticker_directory(), t.filings(), path)
@@ -73,35 +83,43 @@ def store_chunks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corpus_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year: reports, companies, re-submissions and reports lacking key sections."""
     return profile.corpus_profile(_corpus(spark, folder))
 
 
 def section_length_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and emptiness of every section column, raw and cleaned."""
     return profile.section_length_stats(_corpus(spark, folder))
 
 
 def section_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median, 90th and 99th percentile word counts of kept target sections."""
     return profile.section_length_quantiles(_corpus(spark, folder))
 
 
 def approx_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """Word totals and estimated distinct words per target section."""
     return profile.approx_vocabulary(_corpus(spark, folder))
 
 
 def duplicate_filings(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies and years with more than one corpus row, and the row that counts."""
     return ingest.duplicate_filings(Tables(spark, folder).filings())
 
 
 def cik_spelling_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Corpus rows per CIK spelling (padded, plain, partial, other) and spacing."""
     return ingest.cik_spelling_audit(Tables(spark, folder).filings())
 
 
 def filings_per_company(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports and filing years per CIK, with the directory tickers that win for it."""
     t = Tables(spark, folder)
     return ingest.filings_per_company(t.filings(), t.ticker_directory())
 
 
 def keyword_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Chunks and filings holding each spec keyword, in and out of the variable's scope."""
     t = Tables(spark, folder)
     return retrieval.keyword_hits(text.chunk_filings(_corpus(spark, folder)), t.variable_specs())
 
@@ -110,18 +128,22 @@ def keyword_hits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_requested_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten companies with the most distinct requests."""
     return req_ops.top_requested_companies(Tables(spark, folder).requests())
 
 
 def heavy_hitter_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies taking at least 1% of request rows, from one bounded-memory pass."""
     return req_ops.heavy_hitter_companies(Tables(spark, folder).requests())
 
 
 def approx_distinct_companies_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Request rows and estimated distinct companies per UTC day."""
     return req_ops.approx_distinct_companies_daily(Tables(spark, folder).requests())
 
 
 def dedupe_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per requested company and year with counts, first and last request times."""
     return ingest.dedupe_requests(Tables(spark, folder).requests())
 
 
@@ -129,19 +151,23 @@ def dedupe_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_ticker_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed directory entries with the entry that wins for each ticker marked."""
     return ingest.read_ticker_directory(Tables(spark, folder).ticker_directory())
 
 
 def ticker_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickers the directory maps to more than one CIK, with the winning CIK."""
     return ingest.ticker_conflicts(Tables(spark, folder).ticker_directory())
 
 
 def resolve_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """Requested tickers with their winning CIK, plain and padded to ten digits."""
     t = Tables(spark, folder)
     return ingest.resolve_companies(t.requests(), t.ticker_directory())
 
 
 def scan_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus under its declared schema with a trimmed CIK key; rows without a year dropped."""
     return scan_corpus_files(spark, Tables(spark, folder).path("annual_filings")).select(
         "source_pos", "filename", "cik", "cik_key", "year",
         "section_1", "section_1A", "section_2", "section_7", "section_7A", "section_8",
@@ -149,26 +175,31 @@ def scan_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def select_filings(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate corpus rows of each requested company and year, padded CIK spelling first."""
     t = Tables(spark, folder)
     return ingest.select_filings(t.requests(), t.ticker_directory(), t.filings())
 
 
 def first_filing(spark: SparkSession, folder: str) -> DataFrame:
+    """The first candidate corpus row of each requested company and year, with its sections."""
     t = Tables(spark, folder)
     return ingest.first_filing(t.requests(), t.ticker_directory(), t.filings())
 
 
 def cache_filings(spark: SparkSession, folder: str) -> DataFrame:
+    """One ingest run: new requested keys appended to a fresh filing cache, rejects recorded."""
     t = Tables(spark, folder)
     run = run_folder(spark, "cache_filings")
     return ingest.cache_filings(t.requests(), t.ticker_directory(), t.filings(), f"{run}/cache", f"{run}/rejects")
 
 
 def load_filings(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows held, first row and column count per cached company and year."""
     return ingest.load_filings(cache_filings(spark, folder))
 
 
 def reject_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Requested keys that cannot be served, with the first reason that applies."""
     t = Tables(spark, folder)
     return ingest.reject_report(t.requests(), t.ticker_directory(), t.filings(), t.ground_truth())
 
@@ -177,72 +208,87 @@ def reject_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_ground_truth(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels of the requested keys, matched exactly; fails when there are none."""
     t = Tables(spark, folder)
     return jobs.load_ground_truth(t.ground_truth(), t.requests())
 
 
 def normalize_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Match keys (number or lower-cased text) of every distinct label value."""
     return evaluation.normalize_values(Tables(spark, folder).ground_truth())
 
 
 def match_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each label matches a value of the reply that counts for it."""
     t = Tables(spark, folder)
     return evaluation.match_values(t.ground_truth(), t.model_replies())
 
 
 def build_results(spark: SparkSession, folder: str) -> DataFrame:
+    """One result row per label: the counted reply's values and whether one matches."""
     t = Tables(spark, folder)
     return evaluation.build_results(t.ground_truth(), t.model_replies())
 
 
 def label_results(spark: SparkSession, folder: str) -> DataFrame:
+    """PASS or FAIL per result row."""
     return evaluation.label_results(build_results(spark, folder))
 
 
 def accuracy_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Matched and total labels per filing and overall, with the percentage."""
     return evaluation.accuracy_summary(build_results(spark, folder))
 
 
 def write_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Results written as a CSV folder with a header and read back."""
     path = run_folder(spark, "write_results") + "/results"
     return evaluation.write_results(build_results(spark, folder), path)
 
 
 def replay_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged replies scored against the labels of the requested filings, with files written."""
     t = Tables(spark, folder)
     return jobs.replay_scoring(t.requests(), t.ground_truth(), t.model_replies(), run_folder(spark, "replay_scoring"))
 
 
 def accuracy_by_variable(spark: SparkSession, folder: str) -> DataFrame:
+    """Recall over labels per variable."""
     return evaluation.accuracy_by_variable(build_results(spark, folder))
 
 
 def accuracy_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Recall per model and variable, each model judged by its own latest replies."""
     t = Tables(spark, folder)
     return evaluation.accuracy_by_model(t.ground_truth(), t.model_replies())
 
 
 def extracted_value_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of extracted values found among the labels, per variable."""
     t = Tables(spark, folder)
     return evaluation.extracted_value_hit_rate(t.ground_truth(), t.model_replies())
 
 
 def ground_truth_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Label groups flagged as repeated, blank, of unknown variable or without a filing."""
     t = Tables(spark, folder)
     return jobs.ground_truth_audit(t.ground_truth(), t.ticker_directory(), t.filings(), t.variable_specs())
 
 
 def evidence_recall(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each label's value text appears in the evidence retrieved for it."""
     t = Tables(spark, folder)
     return jobs.evidence_recall(t.ground_truth(), t.ticker_directory(), t.filings(), t.variable_specs())
 
 
 def topk_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Evidence recall per variable for k from 1 to 10."""
     t = Tables(spark, folder)
     return jobs.topk_sweep(t.ground_truth(), t.ticker_directory(), t.filings(), t.variable_specs())
 
 
 def request_status(spark: SparkSession, folder: str) -> DataFrame:
+    """One status row per requested key: filing, chunks, replies, labels, matches, reason."""
     t = Tables(spark, folder)
     return jobs.request_status(
         t.requests(), t.ticker_directory(), t.filings(), t.variable_specs(), t.ground_truth(), t.model_replies()
@@ -253,26 +299,32 @@ def request_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_extractions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged reply parsed into values, context and error."""
     return extraction.parse_extractions(Tables(spark, folder).model_replies())
 
 
 def latest_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """The reply that counts per company, year and asked variable: the last received."""
     return extraction.latest_replies(Tables(spark, folder).model_replies())
 
 
 def reply_error_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Reply outcomes per model: failures, unparsable replies, empty lists, fallbacks."""
     return extraction.reply_error_summary(Tables(spark, folder).model_replies())
 
 
 def extracted_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalised facts per filing and variable from the reply that counts."""
     return evaluation.extracted_facts(Tables(spark, folder).model_replies())
 
 
 def fact_disagreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Filings and variables where successful replies gave different value sets."""
     return evaluation.fact_disagreement(Tables(spark, folder).model_replies())
 
 
 def segment_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Business segment names reported across filings, with filings and companies per name."""
     return evaluation.segment_catalog(extracted_facts(spark, folder))
 
 
@@ -280,25 +332,30 @@ def segment_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_variables(spark: SparkSession, folder: str) -> DataFrame:
+    """Query, section scope and keywords of every specified or labelled variable."""
     t = Tables(spark, folder)
     return retrieval.resolve_variables(t.variable_specs(), t.ground_truth())
 
 
 def scope_sections(spark: SparkSession, folder: str) -> DataFrame:
+    """Section pool of every corpus row and variable, and whether the scope held."""
     pools = jobs.corpus_pools(_corpus(spark, folder), Tables(spark, folder).variable_specs())
     return retrieval.pool_members(pools, "scope_idx").select("source_pos", "variable", "chunk_id", "scoped")
 
 
 def prefilter_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """Chunks kept after the keyword filter in each pool, with the pool tier."""
     pools = jobs.corpus_pools(_corpus(spark, folder), Tables(spark, folder).variable_specs())
     return retrieval.pool_members(pools, "pool_idx").select("source_pos", "variable", "chunk_id", "tier")
 
 
 def pool_tier_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Pools and their chunks per variable and tier."""
     return jobs.pool_tier_counts(jobs.corpus_pools(_corpus(spark, folder), Tables(spark, folder).variable_specs()))
 
 
 def score_cosine(spark: SparkSession, folder: str) -> DataFrame:
+    """Cosine score of every pooled chunk against its variable's query."""
     pools = jobs.corpus_pools(_corpus(spark, folder), Tables(spark, folder).variable_specs())
     scored = retrieval.scored_pools(pools)
     return scored.select("source_pos", "variable", "chunks", F.explode("scored").alias("s")).select(
@@ -310,6 +367,7 @@ def score_cosine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_top_k(spark: SparkSession, folder: str) -> DataFrame:
+    """The three best chunks of every pool, best first."""
     ranked = jobs.corpus_ranked(_corpus(spark, folder), Tables(spark, folder).variable_specs())
     return ranked.select("source_pos", "variable", "chunks", F.posexplode("ranked").alias("r", "s")).select(
         "source_pos",
@@ -321,6 +379,7 @@ def rank_top_k(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retrieve(spark: SparkSession, folder: str) -> DataFrame:
+    """Top chunks of every corpus row and variable after scope, keyword filter and ranking."""
     t = Tables(spark, folder)
     chunks = text.filing_chunk_array(_corpus(spark, folder))
     hits = retrieval.retrieve(chunks, retrieval.VariableSet.from_specs(t.variable_specs()))
@@ -328,28 +387,34 @@ def retrieve(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retrieval_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pool: scope flag, tier, size and the ranked scores."""
     pools = jobs.corpus_pools(_corpus(spark, folder), Tables(spark, folder).variable_specs())
     return retrieval.retrieval_stats(retrieval.scored_pools(pools))
 
 
 def assemble_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Hit texts of every pool joined in rank order into one context."""
     return jobs.corpus_contexts(_corpus(spark, folder), Tables(spark, folder).variable_specs())
 
 
 def context_size_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Context sizes per variable, for prompt and cost sizing."""
     return jobs.context_size_stats(assemble_context(spark, folder))
 
 
 def render_prompts(spark: SparkSession, folder: str) -> DataFrame:
+    """System and user messages asking for every distinct value of a variable."""
     return extraction.render_prompts(assemble_context(spark, folder))
 
 
 def chunks_to_embed(spark: SparkSession, folder: str) -> DataFrame:
+    """Chunks of requested filings that some variable's pool holds."""
     t = Tables(spark, folder)
     return jobs.chunks_to_embed(t.requests(), t.ticker_directory(), t.filings(), t.variable_specs())
 
 
 def model_call_budget(spark: SparkSession, folder: str) -> DataFrame:
+    """Embedding batches and chat calls each requested filing needs."""
     t = Tables(spark, folder)
     return jobs.model_call_budget(t.requests(), t.ticker_directory(), t.filings(), t.variable_specs())
 
@@ -413,10 +478,12 @@ def extract_and_score(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def embedding_top_k(spark: SparkSession, folder: str) -> DataFrame:
+    """The three most similar stored vectors for each query vector."""
     return vectors.embedding_top_k(Tables(spark, folder).embeddings())
 
 
 def embedding_neighbors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most similar other vectors for every stored vector."""
     return vectors.embedding_neighbors(Tables(spark, folder).embeddings())
 
 
@@ -424,16 +491,19 @@ def embedding_neighbors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The request log read as a stream and kept once per request id."""
     return streams.stream_requests(spark, folder, "extraction_requests.parquet", run_folder(spark, "stream_requests"))
 
 
 def stream_request_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per company in hourly event-time windows, over the request stream."""
     return streams.stream_request_counts(
         spark, folder, "extraction_requests.parquet", run_folder(spark, "stream_request_counts")
     )
 
 
 def stream_cache_filings(spark: SparkSession, folder: str) -> DataFrame:
+    """Filings of newly requested keys cached as the request stream arrives."""
     t = Tables(spark, folder)
     return streams.stream_cache_filings(
         spark, folder, "extraction_requests.parquet", t.ticker_directory(), t.filings(),
@@ -442,10 +512,12 @@ def stream_cache_filings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_chunk_filings(spark: SparkSession, folder: str) -> DataFrame:
+    """Corpus files chunked as they arrive, appended exactly once."""
     return streams.stream_chunk_filings(spark, folder, "annual_filings.parquet", run_folder(spark, "stream_chunk_filings"))
 
 
 def stream_replay_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Results kept current as replies stream in, a later reply replacing an earlier one."""
     t = Tables(spark, folder)
     return streams.stream_replay_scoring(
         spark, folder, "model_replies.parquet", t.ground_truth(), run_folder(spark, "stream_replay_scoring")
@@ -453,6 +525,7 @@ def stream_replay_scoring(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_reply_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed and unparsable replies per model in hourly windows, over the reply stream."""
     return streams.stream_reply_errors(spark, folder, "model_replies.parquet", run_folder(spark, "stream_reply_errors"))
 
 
@@ -469,14 +542,17 @@ def stream_extract_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per requested year, keys with a filing and the share of key-variable pairs with labels."""
     t = Tables(spark, folder)
     return jobs.label_coverage(t.requests(), t.ticker_directory(), t.filings(), t.variable_specs(), t.ground_truth())
 
 
 def reply_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours from a key's first request to its counted replies, per model."""
     t = Tables(spark, folder)
     return jobs.reply_latency(t.requests(), t.model_replies())
 
 
 def filing_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How each re-submitted report's target sections differ from the first row."""
     return jobs.filing_changes(Tables(spark, folder).filings())
