@@ -429,6 +429,7 @@ def embed_chunks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def embed_queries(spark: SparkSession, folder: str) -> DataFrame:
+    """Stand-in embedding of every variable's retrieval query, once per job."""
     specs = Tables(spark, folder).variable_specs().select("variable", "query")
     return extraction.embed_texts(specs, HashedWordEmbedder(), text_col="query")
 
