@@ -109,3 +109,35 @@ def test_whole_job_with_provider_vectors_equals_in_row_vectors(spark, sf001, tmp
     in_row = jobs.extract_and_score(*args, str(tmp_path / "a"))
     provided = jobs.extract_and_score(*args, str(tmp_path / "b"), embedder=HashedWordEmbedder())
     assert in_row.exceptAll(provided).count() == 0 and provided.exceptAll(in_row).count() == 0
+
+
+class FailsForOneVariable:
+    """Answers every prompt except those about one variable, which raise (made up for the test)."""
+
+    def __init__(self, bad: str):
+        self.bad = bad
+
+    def __call__(self):
+        inner = PatternExtractor()()
+        bad = self.bad
+
+        def complete(system: str, user: str) -> str:
+            if f'"{bad}"' in user:
+                raise ConnectionError("made-up outage for the test")
+            return inner(system, user)
+
+        return complete
+
+
+def test_one_failed_call_affects_only_its_row(spark):
+    contexts = spark.createDataFrame(
+        [(1, "Net Income", "Net income was $5 million.", 1, 5), (1, "Total Revenues", "Total revenues were $9 million.", 1, 5)],
+        "source_pos long, variable string, context string, n_hits int, n_words bigint",
+    )
+    prompts = extraction.render_prompts(contexts)
+    calls = {r.variable: r for r in extraction.call_extractor(prompts, FailsForOneVariable("Net Income")).collect()}
+    assert calls["Net Income"].raw_response is None and "ConnectionError" in calls["Net Income"].error
+    assert calls["Total Revenues"].error is None
+    assert len(calls) == 2
+    parsed = {r.variable: list(r["values"]) for r in extraction.extract_all(contexts, extraction.call_extractor(prompts, FailsForOneVariable("Net Income"))).collect()}
+    assert parsed == {"Net Income": [], "Total Revenues": ["9"]}
