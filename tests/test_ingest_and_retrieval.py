@@ -10,6 +10,8 @@ from filingscan.operators import ingest, jobs, retrieval, text
 
 T0 = dt.datetime(2026, 1, 5)
 
+# Tickers, CIKs and filings below are made up for the tests.
+
 
 def _requests(spark, rows):
     return spark.createDataFrame(

@@ -56,6 +56,7 @@ def test_spark_parse_matches_python_parse(spark):
     assert got[99] == ([], "timeout")
 
 
+# Companies, labels and replies in the tests below are made up.
 def _replies(spark, rows):
     schema = ("reply_id long, company string, year int, variable string, model string, "
               "raw_response string, error string, received_at timestamp")
