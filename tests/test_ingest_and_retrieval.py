@@ -183,3 +183,13 @@ def test_provider_vectors_rank_like_the_in_row_stand_in(spark, sf001, tmp_path):
     scores_a = {(r.source_pos, r.variable, r.rank): r.score for r in in_row.collect()}
     for r in provided.collect():
         assert abs(r.score - scores_a[(r.source_pos, r.variable, r.rank)]) < 1e-12
+
+
+def test_cached_keys_are_never_refreshed(spark, tmp_path):
+    directory = _directory(spark, [(0, "ABC", 42, "a")])
+    before = _corpus(spark, [(10, "0000000042", 2019, "old text", None, None)])
+    after = _corpus(spark, [(10, "0000000042", 2019, "new text", None, None), (11, "0000000042", 2019, "resent", None, None)])
+    cache = str(tmp_path / "cache")
+    ingest.cache_filings(_requests(spark, [("abc", 2019)]), directory, before, cache)
+    kept = ingest.cache_filings(_requests(spark, [("ABC", 2019)]), directory, after, cache)
+    assert [(r.source_pos, r.section_1) for r in kept.collect()] == [(10, "old text")]
