@@ -203,3 +203,23 @@ def write_results(results: DataFrame, path: str) -> DataFrame:
     return back.select(
         *RESULT_COLUMNS[:5], (F.lower(F.col("match")) == "true").alias("match")
     ).select([F.col(f.name).cast(f.dataType) for f in RESULTS.fields])
+
+
+def segment_trends(facts: DataFrame, variable: str = "Business Segment") -> DataFrame:
+    """Segment names each company reports over the years, from the counted replies.
+
+    One row per company and lower-cased segment name: the years it appears in
+    (ascending), the first and last of them, and how many years in between
+    lack it (a segment dropped and later reported again).
+    """
+    seg = facts.where((F.col("variable") == variable) & F.col("value_text").isNotNull())
+    per = seg.groupBy("company", "value_text").agg(F.array_sort(F.collect_set("year")).alias("years"))
+    first, last = F.array_min("years"), F.array_max("years")
+    return per.select(
+        "company",
+        "value_text",
+        "years",
+        first.alias("first_year"),
+        last.alias("last_year"),
+        (last - first + 1 - F.size("years")).cast("long").alias("missing_years"),
+    )

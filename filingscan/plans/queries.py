@@ -323,6 +323,11 @@ def fact_disagreement(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.fact_disagreement(Tables(spark, folder).model_replies())
 
 
+def segment_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Segment names each company reports year over year, with gaps."""
+    return evaluation.segment_trends(extracted_facts(spark, folder))
+
+
 def segment_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Business segment names reported across filings, with filings and companies per name."""
     return evaluation.segment_catalog(extracted_facts(spark, folder))

@@ -97,3 +97,18 @@ def test_word_count_quantiles_within_one_percent_of_rank(spark, sf01):
             hi = np.searchsorted(counts, value, side="right")
             target = q * len(counts)
             assert lo - 0.01 * len(counts) - 1 <= target <= hi + 0.01 * len(counts) + 1
+
+
+def test_segment_trends_gaps(spark):
+    from filingscan.operators import evaluation
+
+    # Made-up facts for the test.
+    facts = spark.createDataFrame(
+        [("A", 2015, "Business Segment", None, "retail"), ("A", 2017, "Business Segment", None, "retail"),
+         ("A", 2018, "Business Segment", None, "retail"), ("A", 2018, "Net Income", 5.0, None),
+         ("B", 2018, "Business Segment", None, "retail")],
+        "company string, year int, variable string, value_num double, value_text string",
+    )
+    got = {(r.company, r.value_text): (list(r.years), r.first_year, r.last_year, r.missing_years)
+           for r in evaluation.segment_trends(facts).collect()}
+    assert got == {("A", "retail"): ([2015, 2017, 2018], 2015, 2018, 1), ("B", "retail"): ([2018], 2018, 2018, 0)}
