@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ..config import ALL_SECTIONS
@@ -43,9 +43,14 @@ def read_ticker_directory(directory: DataFrame) -> DataFrame:
         "entry_pos", "ticker", company_key(F.col("ticker")).alias("ticker_key"),
         F.col("cik_str").alias("cik"), "title",
     )
-    first = F.row_number().over(Window.partitionBy("ticker_key").orderBy("entry_pos")) == 1
-    return keyed.withColumn("is_first", first).select(
-        "entry_pos", "ticker", "ticker_key", "cik", "title", "is_first"
+    # The first entry per ticker is a map-side combined minimum, joined back on
+    # (ticker, position), so a ticker with very many entries never lands whole
+    # in one task.
+    firsts = keyed.groupBy("ticker_key").agg(F.min("entry_pos").alias("entry_pos")).withColumn(
+        "is_first", F.lit(True)
+    )
+    return keyed.join(firsts, ["ticker_key", "entry_pos"], "left").select(
+        "entry_pos", "ticker", "ticker_key", "cik", "title", F.coalesce("is_first", F.lit(False)).alias("is_first")
     )
 
 
@@ -145,11 +150,10 @@ def select_filings(requests: DataFrame, directory: DataFrame, corpus: DataFrame)
         forms,
         (corpus_keys["year"] == forms["year"]) & (corpus_keys["cik_key"] == forms["cik_text"]),
     ).select(forms["company"], forms["year"], corpus_keys["source_pos"], forms["spelling"], forms["priority"])
-    # One shuffle of key columns by K; candidate groups are a few rows each.
-    best = F.min("priority").over(Window.partitionBy(*K))
-    return cand.withColumn("best", best).where(F.col("priority") == F.col("best")).select(
-        "company", "year", "source_pos", "spelling"
-    )
+    # The best spelling per key is a map-side combined minimum (one row per
+    # key), joined back without moving the candidates when it is small.
+    best = small_side(cand.groupBy(*K).agg(F.min("priority").alias("priority")))
+    return cand.join(best, [*K, "priority"], "left_semi").select("company", "year", "source_pos", "spelling")
 
 
 def first_filing(requests: DataFrame, directory: DataFrame, corpus: DataFrame) -> DataFrame:
