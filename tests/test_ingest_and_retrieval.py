@@ -193,3 +193,17 @@ def test_cached_keys_are_never_refreshed(spark, tmp_path):
     ingest.cache_filings(_requests(spark, [("abc", 2019)]), directory, before, cache)
     kept = ingest.cache_filings(_requests(spark, [("ABC", 2019)]), directory, after, cache)
     assert [(r.source_pos, r.section_1) for r in kept.collect()] == [(10, "old text")]
+
+
+def test_hot_ticker_has_one_first_entry(spark):
+    # One made-up ticker holds a third of the directory, in mixed case.
+    rows = [(i, "hot" if i % 2 else "HOT", 1000 + i, None) for i in range(0, 600, 2)]
+    rows += [(i, f"T{i}", 5000 + i, None) for i in range(1, 601, 2)]
+    directory = _directory(spark, rows).repartition(6)
+    got = ingest.read_ticker_directory(directory)
+    firsts = {r.ticker_key: r.entry_pos for r in got.where("is_first").collect()}
+    assert firsts["HOT"] == 0
+    assert len(firsts) == 1 + 300
+    assert got.count() == 600
+    winners = {r.ticker_key: r.cik for r in ingest.directory_winners(directory).collect()}
+    assert winners["HOT"] == 1000
