@@ -207,3 +207,16 @@ def test_hot_ticker_has_one_first_entry(spark):
     assert got.count() == 600
     winners = {r.ticker_key: r.cik for r in ingest.directory_winners(directory).collect()}
     assert winners["HOT"] == 1000
+
+
+def test_many_resubmissions_of_one_report(spark):
+    # A made-up company whose one report appears under both spellings many times.
+    directory = _directory(spark, [(0, "ABC", 42, "a")])
+    rows = [(100 + i, "0000000042" if i % 3 else "42", 2019, None, None, None) for i in range(300)]
+    corpus = _corpus(spark, rows).repartition(5)
+    requests = _requests(spark, [("abc", 2019)] * 50)
+    picked = ingest.select_filings(requests, directory, corpus).collect()
+    assert {r.spelling for r in picked} == {"padded"}
+    assert len(picked) == sum(1 for i in range(300) if i % 3)
+    first = ingest.first_filing(requests, directory, corpus).collect()
+    assert [(r.company, r.source_pos) for r in first] == [("ABC", 101)]
