@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import run_folder
-from . import packing, token_files
+from . import packing, repeats, simhash, token_files
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,3 +25,15 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
         table(spark, folder, "documents"), "word_bpe_49k.json", end_id=1, with_ids=False
     )
     return pieces.drop("ids")
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose SimHash fingerprints differ in at most two bits."""
+    return simhash.near_duplicates(table(spark, folder, "documents"), shingle_words=3, max_bits=2)
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove every byte covered by a 400-byte string that also starts elsewhere; one digest per document."""
+    return repeats.remove_repeats(table(spark, folder, "documents"), length=400, with_text=False).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"
+    )
