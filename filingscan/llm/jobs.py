@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import run_folder
-from . import packing, repeats, simhash, token_files
+from . import grid_join, packing, quality, repeats, simhash, token_files
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,3 +37,13 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.remove_repeats(table(spark, folder, "documents"), length=400, with_text=False).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document by length, repetition and its distance from text in its language."""
+    return quality.judge_documents(table(spark, folder, "documents"))
+
+
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Link all vectors of equal labels with a cosine of at least 0.98."""
+    return grid_join.near_duplicate_vectors(table(spark, folder, "embeddings"), least=0.98)
