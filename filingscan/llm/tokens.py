@@ -21,10 +21,11 @@ CACHE_WORD_CHARS = 48
 
 # Letters for which Unicode normalisation and word splitting hold no surprises.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-_plain_word = re.compile(rf"[{LETTERS}]+").fullmatch
+# A word of such letters, perhaps after a line break or before punctuation. The
+# tokenizers always cut between these parts.
+_word_parts = re.compile(rf"(\n?)([{LETTERS}]+)([!-&(-/:-@\[-`{{-~]*)").fullmatch
 # Control characters that Python counts as white space and the tokenizers don't.
-_unsafe_space = re.compile("[\x1c-\x1f]").search
-_space_run = re.compile(r"\s\s|\s\Z|[\x1c-\x1f]|[^\S \n]").search
+UNSAFE_SPACES = "\x1c\x1d\x1e\x1f"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -78,27 +79,33 @@ class WordEncoder(dict):
     def whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _word(self, text: str) -> bytes:
-        """Ids of one piece of text that starts with its own space, if it has any."""
-        body = text[1:] if text[:1] == " " else text
-        ascii_only = text.isascii()
-        if body.isalpha() and (ascii_only or _plain_word(body)):
-            units = text.lower() if self.lower else text
-            if not ascii_only or body is not text:
-                units = units.encode().decode("latin-1").translate(self.letters)
-            return array("I", [t.id for t in self.model.tokenize(units)]).tobytes()
-        return self.whole(text)
+    def _letters(self, word: str) -> bytes:
+        """Ids of one word of plain letters, with its space if it has one."""
+        if word[0] == " " or not word.isascii():
+            word = word.encode().decode("latin-1").translate(self.letters)
+        return array("I", [t.id for t in self.model.tokenize(word)]).tobytes()
+
+    def _missing(self, word: str) -> bytes:
+        """A key is a word after one space, after a line break of its own or, marked by a 0, after nothing."""
+        joined = word[0] == "\0" if word else False
+        parts = _word_parts(word[1:] if joined else word)
+        if parts is None:
+            text = word[1:] if joined else word if self.kind == "bare" or word[:1] == "\n" else " " + word
+            return self.whole(text)
+        line, letters, marks = parts.groups()
+        if self.kind == "bare":
+            plain = letters.lower() if self.lower else letters
+            if marks or plain != word:
+                return self[plain] + (self["\0" + marks] if marks else b"")
+            return self._letters(plain)
+        if line:
+            return self["\0\n"] + self["\0" + letters + marks]
+        if marks:
+            return self["\0" + letters if joined else letters] + self["\0" + marks]
+        return self._letters(letters if joined else " " + letters)
 
     def __missing__(self, word: str) -> bytes:
-        body = word[:-1]
-        if word[-1:] in (",", ".") and body.isalpha() and _plain_word(body):
-            ids = self[body] + self["\0" + word[-1]]
-        elif word[:1] == "\0":  # without a space before it
-            ids = self._word(word[1:])
-        elif self.kind == "bare" or word[:1] == "\n":
-            ids = self._word(word)
-        else:
-            ids = self._word(" " + word)
+        ids = self._missing(word)
         if len(word) > CACHE_WORD_CHARS:
             return ids
         if len(self) >= self.cache_words:
@@ -113,23 +120,21 @@ class WordEncoder(dict):
     def encode(self, text: str) -> bytes:
         if not text:
             return b""
-        if self.kind is None or "\0" in text or any(s in text for s in self.special):
+        if self.kind is None or "\0" in text or any(s in text for s in (*self.special, *UNSAFE_SPACES)):
             return self.whole(text)
+        words = text.split()
         if self.kind == "bare":
-            if _unsafe_space(text):
-                return self.whole(text)
-            return b"".join(map(self.__getitem__, text.split()))
-        if _space_run(text):
-            if _unsafe_space(text):
-                return self.whole(text)
-            words = re.findall(r"\s*\S+|\s+", text)
-            return b"".join([self[w[1:] if w[:1] == " " and not w[1:2].isspace() and len(w) > 1
-                                  else "\0" + w] for w in words])
-        words = text.replace("\n", " \n").split(" ")
-        words[0] = "\0" + words[0] if words[0] else "\0"
-        if words[0] == "\0":
-            words = words[1:]
-        return b"".join(map(self.__getitem__, words))
+            return b"".join(map(self.__getitem__, words))
+        spaces = text.count(" ") + text.count("\n")
+        if len(words) == spaces + 1 and len("".join(words)) + spaces == len(text):
+            # Every word but the first follows exactly one space or line break.
+            words = text.replace("\n", " \n").split(" ")
+            words[0] = "\0" + words[0]
+            return b"".join(map(self.__getitem__, words))
+        words = re.findall(r"\s*\S+|\s+", text)
+        return b"".join([
+            self[w[1:] if w[0] == " " and len(w) > 1 and not w[1].isspace() else "\0" + w] for w in words
+        ])
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
