@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..session import run_folder
-from . import grid_join, packing, quality, repeats, simhash, token_files
+from . import grid_join, licenses, packing, quality, repeats, simhash, token_files, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,3 +47,19 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Link all vectors of equal labels with a cosine of at least 0.98."""
     return grid_join.near_duplicate_vectors(table(spark, folder, "embeddings"), least=0.98)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Detect licence mentions in every document."""
+    return licenses.detect_licenses(table(spark, folder, "documents")).drop("spans")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document; two thirds of the labelled ids teach the model, the rest is held out."""
+    docs = table(spark, folder, "documents")
+    fold = F.crc32(F.col("doc_id").cast("string")) % 3
+    model = toxicity.fit_toxicity(docs, table(spark, folder, "labels"), learn=fold == 0, calibrate=fold == 2)
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", F.coalesce(fold == 1, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+    )
