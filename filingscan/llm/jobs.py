@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..session import run_folder
-from . import grid_join, licenses, packing, quality, repeats, simhash, token_files, toxicity
+from . import grid_join, licenses, mixing, packing, quality, repeats, simhash, token_files, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,10 +32,16 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(table(spark, folder, "documents"), shingle_words=3, max_bits=2)
 
 
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Schedule all documents so that small sources weigh more than their size, repeating those that run out."""
+    mix = mixing.mix_sources(table(spark, folder, "documents"), temperature=0.7, repeat=True)
+    return mix.select("place", "pass", "row.doc_id", "row.source")
+
+
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Remove every byte covered by a 400-byte string that also starts elsewhere; one digest per document."""
     return repeats.remove_repeats(table(spark, folder, "documents"), length=400, with_text=False).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"
+        "row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"
     )
 
 

@@ -37,10 +37,7 @@ CROWDED = 4000
 _POSITION_BITS = np.uint64(21)
 # Bases of the two polynomial hashes, for anchors and for whole segments.
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
-TEXT_SCHEMA = (
-    "row_key long, doc_id long, n_bytes long, packed binary, "
-    "starts array<long>, counts array<int>, anchors array<long>, segments array<long>"
-)
+SEGMENT_LISTS = "starts array<long>, counts array<int>, anchors array<long>, segments array<long>"
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -107,8 +104,8 @@ def _long_lists(values: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat, kind))
 
 
-def _texts(docs: DataFrame, length: int, anchor: int) -> DataFrame:
-    """Each row under a key of its own, its compressed text and its segments."""
+def _texts(docs: DataFrame, carried: list[str], length: int, anchor: int) -> DataFrame:
+    """Each row under a key of its own: its carried columns, compressed text and segments."""
 
     def run(batches):
         key, pack = TaskContext.get().partitionId() << 40, zstandard.ZstdCompressor(3).compress
@@ -118,15 +115,15 @@ def _texts(docs: DataFrame, length: int, anchor: int) -> DataFrame:
             lists = [_long_lists([p[i] for p in parts], k) for i, k in enumerate((pa.int64(), pa.int32(), pa.int64(), pa.int64()))]
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.arange(key, key + len(texts))), batch.column("doc_id"),
-                    pa.array([len(t) for t in texts], pa.int64()), pa.array([pack(t) for t in texts], pa.binary()), *lists,
+                    pa.array(np.arange(key, key + len(texts))), batch.column("row"),
+                    pa.array([pack(t) for t in texts], pa.binary()), *lists,
                 ],
-                ["row_key", "doc_id", "n_bytes", "packed", "starts", "counts", "anchors", "segments"],
+                ["row_key", "row", "packed", "starts", "counts", "anchors", "segments"],
             )
             key += len(texts)
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    return rows.mapInArrow(run, TEXT_SCHEMA)
+    rows = docs.select(F.struct(*carried).alias("row"), F.col("text").cast("binary").alias("text"))
+    return rows.mapInArrow(run, f"row_key long, row {rows.schema['row'].dataType.simpleString()}, packed binary, {SEGMENT_LISTS}")
 
 
 def _compared(length: int):
@@ -230,40 +227,63 @@ def kept_parts(text: bytes, runs: list[tuple[int, int]], length: int) -> tuple[l
     return parts, spans
 
 
-def remove_repeats(docs: DataFrame, length: int = MIN_BYTES, with_text: bool = True, crowded: int = CROWDED) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame,
+    length: int = MIN_BYTES,
+    carried: tuple[str, ...] = ("doc_id",),
+    with_text: bool = True,
+    crowded: int = CROWDED,
+) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts anywhere else.
 
     Texts are compared as UTF-8 bytes, within and across all rows of ``docs``, as
     they are in the input; a null text counts as empty and repeated rows are
-    repeats of each other. Returns per row ``row_key`` (unique), ``doc_id``,
-    ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` and ``kept``, the
+    repeats of each other. Returns per row ``row_key`` (unique), ``row`` (a struct of
+    the ``carried`` columns), ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` and ``kept``, the
     remaining bytes (null unless ``with_text``).
     """
     spark = docs.sparkSession
     ship_package(spark)
     folder = run_folder(spark, "repeats")
-    _texts(docs, length, anchor=max(1, length // 4)).write.parquet(f"{folder}/texts")
-    texts = spark.read.schema(TEXT_SCHEMA).parquet(f"{folder}/texts")
+    _texts(docs, list(carried), length, anchor=max(1, length // 4)).write.parquet(f"{folder}/texts")
+    texts = spark.read.parquet(f"{folder}/texts")
     runs = repeated_runs(texts, length, crowded, folder)
     per_row = runs.groupBy("row_key").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
 
     def run(batches):
         unpack = zstandard.ZstdDecompressor().decompress
-        names = ["row_key", "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
-        types = [pa.int64()] * 5 + [pa.string(), pa.binary()]
+        names = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
+        types = [pa.int64()] * 3 + [pa.string(), pa.binary()]
         for batch in batches:
             out = []
-            for row_key, doc_id, packed, found in zip(*(batch.column(c).to_pylist() for c in ("row_key", "doc_id", "packed", "runs"))):
+            for packed, found in zip(*(batch.column(c).to_pylist() for c in ("packed", "runs"))):
                 text = unpack(packed)
                 parts, spans = kept_parts(text, [(r["start"], r["count"]) for r in found or ()], length)
                 kept = b"".join(parts)
                 out.append((
-                    row_key, doc_id, len(text), len(text) - len(kept), spans, hashlib.sha256(kept).hexdigest(),
+                    len(text), len(text) - len(kept), spans, hashlib.sha256(kept).hexdigest(),
                     kept if with_text else None,
                 ))
-            columns = list(zip(*out)) or [()] * 7
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+            columns = list(zip(*out)) or [()] * 5
+            made = [pa.array(c, t) for c, t in zip(columns, types)]
+            yield pa.RecordBatch.from_arrays([batch.column("row_key"), batch.column("row"), *made], ["row_key", "row", *names])
 
-    return texts.select("row_key", "doc_id", "packed").join(per_row, "row_key", "left").mapInArrow(
-        run, "row_key long, doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
+    kind = texts.schema["row"].dataType.simpleString()
+    return texts.select("row_key", "row", "packed").join(per_row, "row_key", "left").mapInArrow(
+        run, f"row_key long, row {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )
+
+
+def without_repeats(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
+    """``docs`` with the repeated strings cut out of ``text``, and ``n_chars``, if there, recounted.
+
+    All rows and other columns stay. A character that a cut divides goes as a
+    whole; a null text becomes empty.
+    """
+    kinds = dict(docs.dtypes)
+    carried = tuple(c for c in docs.columns if c not in ("text", "n_chars")) or ("text",)
+    found = remove_repeats(docs, length, carried=carried)
+    text = F.col("kept").cast("string")
+    text = F.when(F.is_valid_utf8(text), text).otherwise(F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit("")))
+    changed = {"text": text.alias("text"), "n_chars": F.char_length(text).cast(kinds.get("n_chars", "long")).alias("n_chars")}
+    return found.select(*(changed[c] if c in changed else F.col("row").getField(c).alias(c) for c in docs.columns))

@@ -73,6 +73,9 @@ def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     """
     if max_bits < 0 or max_bits % 2:
         raise ValueError("max_bits must be even: both fingerprints search half of the distance")
+    # Looking up multiplies the rows, so they are dealt out before it, not merged into few tasks.
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = distinct.select("bits").repartition(tasks, "bits")
     masks = F.array(*[F.lit(m).cast("long") for m in ball(max_bits // 2)])
     probes = distinct.select("bits", F.explode(F.transform(masks, lambda m: F.col("bits").bitwiseXOR(m))).alias("probe"))
     shared = probes.groupBy("probe").agg(F.array_sort(F.collect_set("bits")).alias("found")).where("size(found) > 1")
@@ -102,3 +105,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     return rows.join(named, "bits").select(
         "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """``docs`` with one row of each group: that of its smallest ``doc_id``.
+
+    Of rows that share this id one stays. Rows without an id stay as well, as no group
+    can be told to hold on to them.
+    """
+    groups = near_duplicates(docs, shingle_words, max_bits)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
+    named = docs.where("doc_id is not null").join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi").dropDuplicates(["doc_id"])
+    return named.unionByName(docs.where("doc_id is null"))

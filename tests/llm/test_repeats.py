@@ -45,12 +45,25 @@ def test_equals_brute_force(spark, length, crowded):
     docs = spark.createDataFrame(rows, "doc_id long, text string, packed string, row_key long").repartition(5)
     got = repeats.remove_repeats(docs, length, crowded=crowded).collect()
     expected = list(brute_force([(t or "").encode() for t in texts], length))
-    assert sorted((r.doc_id or 0, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got) == sorted(
+    assert sorted((r.row.doc_id or 0, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got) == sorted(
         (r[0] or 0, *e) for r, e in zip(rows, expected)
     )
     assert all(hashlib.sha256(r.kept).hexdigest() == r.kept_sha256 for r in got)
 
 
+def test_cut_texts_keep_their_rows_and_columns(spark):
+    shared = "é" * 250 + "shared words " * 40
+    rows = [(1, "own start " + shared, "en", 7), (2, shared + " own end", "de", 7), (3, None, None, 7), (4, "tä", "fr", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row string, n_chars int")
+    got = repeats.without_repeats(docs)
+    assert got.dtypes == docs.dtypes
+    found = {r.doc_id: r for r in got.collect()}
+    assert found[1].text.strip() == "own start" and found[2].text.strip() == "own end"
+    assert (found[3].text, found[4].text) == ("", "tä")
+    assert [found[i].n_chars for i in (1, 2, 4)] == [len(found[i].text) for i in (1, 2, 4)]
+    assert [found[i].row for i in (1, 2, 3, 4)] == ["en", "de", None, "fr"]
+
+
 def test_long_texts_are_scanned_in_stretches(monkeypatch):
     chance = random.Random(1)
     text = bytes(chance.choice(b"abc") for _ in range(3000))
