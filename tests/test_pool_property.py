@@ -1,4 +1,4 @@
-"""The in-row pool rule equals the two-step section-then-keyword fallback, on random filings."""
+"""What holds for the candidate pool of any filing and variable, on random filings."""
 
 from __future__ import annotations
 
@@ -12,33 +12,6 @@ KEYWORDS = ["net income", "total revenues", "segment", "Risk", "risk"]
 SIZE, OVERLAP = 20, 5
 
 
-def _py_chunks(row: dict) -> list[tuple[str, str]]:
-    out = []
-    for name in TARGET_SECTIONS:
-        value = row.get(name)
-        clean = " ".join((value or "").split())
-        if len(clean) < 200:
-            continue
-        words = clean.split(" ")
-        if len(words) <= SIZE:
-            out.append((f"{name}_0", name, clean))
-            continue
-        for i, start in enumerate(range(0, len(words), SIZE - OVERLAP)):
-            out.append((f"{name}_{i}", name, " ".join(words[start:start + SIZE])))
-    return out
-
-
-def _py_pool(chunks, sections, keywords):
-    pool = [c for c in chunks if c[1] in sections] if sections else list(chunks)
-    if not pool:
-        pool = list(chunks)
-    if keywords:
-        hits = [c for c in pool if any(kw in c[2].lower() for kw in keywords)]
-        if hits:
-            pool = hits
-    return sorted(c[0] for c in pool)
-
-
 section_text = st.one_of(
     st.none(),
     st.lists(st.sampled_from(VOCAB), min_size=0, max_size=90).map(" ".join),
@@ -52,19 +25,26 @@ spec = st.tuples(
 
 @settings(max_examples=25, deadline=None)
 @given(st.lists(filing, min_size=1, max_size=4), st.lists(spec, min_size=1, max_size=3))
-def test_pool_rule_equals_two_step_fallback(spark, filings, specs):
+def test_pools_hold_what_qualifies_and_nothing_else(spark, filings, specs):
     rows = [(i, *[f[name] for name in TARGET_SECTIONS]) for i, f in enumerate(filings)]
     corpus = spark.createDataFrame(rows, "source_pos long, " + ", ".join(f"{n} string" for n in TARGET_SECTIONS))
     spec_rows = [(f"v{j}", "alpha beta", s, k, "numeric") for j, (s, k) in enumerate(specs)]
     spec_df = spark.createDataFrame(spec_rows, "variable string, query string, sections array<string>, keywords array<string>, kind string")
-    chunks = text.filing_chunk_array(corpus, size=SIZE, overlap=OVERLAP)
-    pools = retrieval.variable_pools(chunks, retrieval.VariableSet.from_specs(spec_df))
-    members = retrieval.pool_members(pools, "pool_idx").collect()
-    got: dict = {}
-    for m in members:
-        got.setdefault((m.source_pos, m.variable), []).append(m.chunk_id)
-    for i, f in enumerate(filings):
-        py = _py_chunks(f)
+    arrays = text.filing_chunk_array(corpus, size=SIZE, overlap=OVERLAP)
+    pools = retrieval.variable_pools(arrays, retrieval.VariableSet.from_specs(spec_df))
+    chosen = {}
+    for m in retrieval.pool_members(pools, "pool_idx").collect():
+        chosen.setdefault((m.source_pos, int(m.variable[1:])), set()).add(m.chunk_id)
+    for r in arrays.collect():
+        every = {c.chunk_id: c for c in r.chunks}
         for j, (sections, keywords) in enumerate(specs):
-            want = _py_pool(py, sections, keywords) if py else []
-            assert sorted(got.get((i, f"v{j}"), [])) == want, (i, j, sections, keywords)
+            pool = chosen.get((r.source_pos, j), set())
+            in_scope = {i for i, c in every.items() if c.section in (sections or ())}
+            with_keyword = {i for i, c in every.items() if any(k in c.text.lower() for k in keywords or ())}
+            assert bool(pool) == bool(every)
+            # One chunk in scope, or with a keyword within the scope, shuts out all others.
+            assert not in_scope or pool <= in_scope
+            scope = in_scope or set(every)
+            assert pool <= scope
+            assert not scope & with_keyword or pool == scope & with_keyword
+            assert scope & with_keyword or pool == scope
