@@ -126,24 +126,18 @@ def assemble_context(hits: DataFrame, keys: Sequence[str] = ("source_pos",), sep
 
 
 SYSTEM_TEMPLATE = (
-    "You read excerpts of %s annual reports for a financial data team. "
-    "Report only values that the excerpt states explicitly; never estimate, infer or add values."
+    "You take figures and names from %s filings into a database. "
+    "The excerpts you are given are your only source: what they don't state isn't recorded."
 )
 
-USER_TEMPLATE = """Below is text from a %s filing. List every distinct value it gives for: "%s"
-
-How to answer:
-- Give all distinct values you find, not just one.
-- Write numbers as plain figures, without units or currency signs.
-- Give each segment name as its own entry.
-- List a value only once.
-- When the text gives no value, return an empty list.
+# The offline extractor in providers.py finds the variable and the excerpts by these marks.
+USER_TEMPLATE = """<excerpts from="%s filing">
+%s
+</excerpts>
 
-Answer with one JSON object and nothing else, with exactly these keys:
-{"variable": "<the variable above>", "values": ["<value>", ...], "context": "<a short quote from the text that holds the values>"}
+Record this variable: "%s"
 
-Text:
-%s
+Reply in JSON, as an object with the keys variable, values and context. Under values goes an array of strings with all distinct values that the excerpts state. Amounts are bare numbers, free of units and currency signs; business segments are separate entries; nothing is repeated. If the excerpts state no value, the array is an empty list. Under context goes the passage that the values were taken from.
 """
 
 
@@ -157,7 +151,7 @@ def render_prompts(contexts: DataFrame, filing_type: str = FILING_TYPE, keys: Se
         *keys,
         "variable",
         F.format_string(SYSTEM_TEMPLATE, ft).alias("system_prompt"),
-        F.format_string(USER_TEMPLATE, ft, F.col("variable"), F.col("context")).alias("user_prompt"),
+        F.format_string(USER_TEMPLATE, ft, F.col("context"), F.col("variable")).alias("user_prompt"),
     )
 
 
