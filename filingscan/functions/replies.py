@@ -13,16 +13,18 @@ Rules, per reply:
   value) or not an object: no values, no context, error ``invalid_reply``;
 * a repeated key takes its last value;
 * key ``values`` present: an array gives its elements in order (strings as is,
-  other values as JSON text, nulls kept, repeats kept); a string gives
+  other values as JSON text with numbers as written, nulls kept, repeats kept); a string gives
   ``[it]``; another non-null value ``[its JSON text]``; null gives ``[]``;
 * key ``values`` absent: ``value`` gives ``[its text]`` unless it is null,
   false, 0, empty, or reads null or none in any case;
-* ``context`` is the context member when it is a string.
+* ``context`` is the context member when it is a string;
+* half a surrogate pair, which no column can hold, becomes U+FFFD.
 """
 
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column, functions as F
@@ -35,19 +37,48 @@ def _reject_constant(token: str):
     raise ValueError(f"not strict JSON: {token}")
 
 
+class _Number(float):
+    """A JSON number that remembers how it was written."""
+
+    def __new__(cls, text: str):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
+_half_pair = re.compile("[\ud800-\udfff]")
+
+
+def _storable(text: str | None) -> str | None:
+    return text if text is None else _half_pair.sub("\ufffd", text)
+
+
 def _json_text(v) -> str:
-    return json.dumps(v, ensure_ascii=False, separators=(",", ":"))
+    if isinstance(v, _Number):
+        return v.text
+    if isinstance(v, list):
+        return f"[{','.join(map(_json_text, v))}]"
+    if isinstance(v, dict):
+        return "{%s}" % ",".join(f"{_json_text(k)}:{_json_text(x)}" for k, x in v.items())
+    return json.dumps(v, ensure_ascii=False)
 
 
 def parse_reply(raw: str | None, error: str | None) -> dict:
     """Parse one reply; never raises."""
+    try:
+        return _parsed(raw, error)
+    except RecursionError:  # nested too deeply to be read or written
+        return _parsed("", None)
+
+
+def _parsed(raw: str | None, error: str | None) -> dict:
     out = {"values": [], "context": None, "error": None, "has_values_key": None, "used_fallback": False}
     if raw is None:
         out["error"] = error
         return out
     try:
-        obj = json.loads(raw, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
+        obj = json.loads(raw, parse_constant=_reject_constant, parse_float=_Number, parse_int=_Number)
+    except ValueError:
         obj = None
     if not isinstance(obj, dict):
         out["error"] = INVALID_REPLY
@@ -72,9 +103,9 @@ def parse_reply(raw: str | None, error: str | None) -> dict:
         else:
             values = [text]
             out["used_fallback"] = True
-    out["values"] = values
+    out["values"] = [_storable(v) for v in values]
     ctx = obj.get("context")
-    out["context"] = ctx if isinstance(ctx, str) else None
+    out["context"] = _storable(ctx) if isinstance(ctx, str) else None
     return out
 
 

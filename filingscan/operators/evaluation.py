@@ -190,9 +190,10 @@ def write_results(results: DataFrame, path: str) -> DataFrame:
     out = results.select(*RESULT_COLUMNS).withColumn(
         "match", F.when(F.col("match"), F.lit("True")).otherwise(F.lit("False"))
     )
-    out.write.mode("overwrite").option("header", True).option("escape", '"').option("emptyValue", "").csv(path)
+    spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}  # values keep theirs
+    out.write.mode("overwrite").options(**spaces).option("header", True).option("escape", '"').option("emptyValue", "").csv(path)
     back = (
-        results.sparkSession.read.option("header", True)
+        results.sparkSession.read.options(**spaces).option("header", True)
         .option("escape", '"')
         .option("multiLine", True)
         .schema(
