@@ -23,7 +23,7 @@ from ..config import ALL_SECTIONS
 from ..functions.keys import cik_number, cik_padded, cik_plain, cik_spelling, company_key
 from ..functions.text import ws_trim
 from ..schemas import FILING_CACHE, REJECTS
-from ..session import small_side
+from ..session import rows_at, small_side
 from ..sources.tables import conform
 
 K = ["company", "year"]
@@ -159,9 +159,8 @@ def select_filings(requests: DataFrame, directory: DataFrame, corpus: DataFrame)
 def first_filing(requests: DataFrame, directory: DataFrame, corpus: DataFrame) -> DataFrame:
     """The first candidate corpus row of each requested key, with its sections."""
     chosen = select_filings(requests, directory, corpus).groupBy(*K).agg(F.min("source_pos").alias("source_pos"))
-    chosen = small_side(chosen)
     wide = corpus.select("source_pos", "cik", *ALL_SECTIONS)
-    return wide.join(chosen, "source_pos").select("company", "year", "source_pos", "cik", *ALL_SECTIONS)
+    return rows_at(wide, chosen).select("company", "year", "source_pos", "cik", *ALL_SECTIONS)
 
 
 def first_filing_keys(keys: DataFrame, directory: DataFrame, corpus: DataFrame) -> DataFrame:
@@ -213,9 +212,12 @@ def reject_report(
 
 
 def _read_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The table at ``path``, or None if there is no such path yet; other errors are raised."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -230,7 +232,7 @@ def read_cache(spark: SparkSession, cache_path: str) -> DataFrame:
 def cache_rows(selected_keys: DataFrame, corpus: DataFrame) -> DataFrame:
     """Cache rows for selected (company, year, source_pos) keys, with the sections."""
     wide = corpus.select("source_pos", "cik", "filename", *ALL_SECTIONS)
-    rows = wide.join(small_side(selected_keys), "source_pos")
+    rows = rows_at(wide, selected_keys)
     return conform(rows, FILING_CACHE, keep_extra=False)
 
 
@@ -246,8 +248,9 @@ def cache_filings(
     A key already in the cache keeps its rows and is never refreshed. New rows
     are grouped by key before writing, so each key's rows land in one file of
     its year folder: a run stopped part way leaves every key either whole or
-    absent, and a rerun adds only the absent ones. Rejected keys are appended
-    to ``rejects_path`` with a run id. Returns the cache after the run.
+    absent, and a rerun adds only the absent ones. Rejected keys that
+    ``rejects_path`` lacks are appended there with a run id. Returns the cache
+    after the run.
     """
     spark = requests.sparkSession
     selected = select_filings(requests, directory, corpus).select(*K, "source_pos")
@@ -258,9 +261,14 @@ def cache_filings(
     new_rows = cache_rows(new_keys, corpus).repartition(*K)
     new_rows.write.mode("append").partitionBy("year").parquet(cache_path)
     if rejects_path is not None:
-        run_id = uuid.uuid4().hex
-        rejects = reject_report(requests, directory, corpus).withColumn("run_id", F.lit(run_id))
-        rejects.select(*[f.name for f in REJECTS.fields], "run_id").write.mode("append").parquet(rejects_path)
+        rejects = reject_report(requests, directory, corpus).select(*[f.name for f in REJECTS.fields])
+        known = _read_or_none(spark, rejects_path, REJECTS)
+        if known is not None:
+            a, b = rejects.alias("a"), known.select(*K).distinct().alias("b")
+            same = F.col("a.company").eqNullSafe(F.col("b.company")) & F.col("a.year").eqNullSafe(F.col("b.year"))
+            rejects = a.join(b, same, "left_anti")
+        # One file: a run that stops leaves all new rejects or none.
+        rejects.withColumn("run_id", F.lit(uuid.uuid4().hex)).coalesce(1).write.mode("append").parquet(rejects_path)
     return read_cache(spark, cache_path)
 
 

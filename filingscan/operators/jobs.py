@@ -24,7 +24,7 @@ from ..functions.keys import company_key
 from ..functions.text import let, word_count, ws_trim
 from ..functions.text import chunk_counts as chunk_count_expr
 from ..schemas import CHUNKS
-from ..session import require_rows, small_side, spread
+from ..session import require_rows, rows_at, small_side
 from . import evaluation, extraction, ingest, retrieval, text
 
 FILING_KEYS = ("company", "year", "source_pos")
@@ -76,7 +76,7 @@ def first_filing_chunks(
     min_chars: int = MIN_SECTION_CHARS,
 ) -> DataFrame:
     """Chunks of the first filing of every requested key, one row per chunk."""
-    filings = spread(ingest.first_filing(requests, directory, corpus))
+    filings = ingest.first_filing(requests, directory, corpus)
     chunks = text.chunk_filings(filings, size, overlap, min_chars, keys=FILING_KEYS)
     return chunks.select("company", "year", "chunk_id", "source_pos", "section", "section_pos", "chunk_idx", "text")
 
@@ -102,7 +102,7 @@ def model_call_budget(
 
     Chunk counts follow from section word counts, so no chunk text is built.
     """
-    filings = spread(ingest.first_filing(requests, directory, corpus))
+    filings = ingest.first_filing(requests, directory, corpus)
     n = filing_chunk_count(filings)
     n_specs = specs.select(F.count(F.lit(1))).scalar()
     return filings.select(
@@ -137,23 +137,23 @@ def filing_chunk_count(
 # --- retrieval over requested filings and over the corpus ---------------------
 
 
-def corpus_pools(corpus: DataFrame, specs: DataFrame) -> DataFrame:
+def corpus_pools(corpus: DataFrame, specs: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Pools of every corpus row and spec variable (see ``retrieval.variable_pools``)."""
     chunks = text.filing_chunk_array(corpus)
-    return retrieval.variable_pools(chunks, retrieval.VariableSet.from_specs(specs))
+    return retrieval.variable_pools(chunks, retrieval.VariableSet.from_specs(specs), keep_empty=keep_empty)
 
 
-def corpus_ranked(corpus: DataFrame, specs: DataFrame, k: int = TOP_K) -> DataFrame:
-    return retrieval.ranked_pools(retrieval.scored_pools(corpus_pools(corpus, specs)), k)
+def corpus_ranked(corpus: DataFrame, specs: DataFrame, k: int = TOP_K, keep_empty: bool = False) -> DataFrame:
+    return retrieval.ranked_pools(retrieval.scored_pools(corpus_pools(corpus, specs, keep_empty)), k)
 
 
 def corpus_contexts(corpus: DataFrame, specs: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Assembled context of every corpus row and variable with at least one hit."""
+    """Assembled context of every corpus row and variable with a pool; pools are never empty."""
     ranked = corpus_ranked(corpus, specs, k)
     ctx = extraction.context_from_ranked(F.col("ranked"), F.col("chunks"))
     return ranked.select("source_pos", "variable", ctx.alias("c")).select(
         "source_pos", "variable", "c.context", "c.n_hits", "c.n_words"
-    ).where(F.col("n_hits") > 0)
+    )
 
 
 def context_size_stats(contexts: DataFrame) -> DataFrame:
@@ -178,7 +178,7 @@ def pool_tier_counts(pools: DataFrame) -> DataFrame:
 
 def chunks_to_embed(requests: DataFrame, directory: DataFrame, corpus: DataFrame, specs: DataFrame) -> DataFrame:
     """Chunks of requested filings that some variable's pool holds; only these need vectors."""
-    filings = spread(ingest.first_filing(requests, directory, corpus))
+    filings = ingest.first_filing(requests, directory, corpus)
     chunks = text.filing_chunk_array(filings, keys=FILING_KEYS)
     pools = retrieval.variable_pools(chunks, retrieval.VariableSet.from_specs(specs), keys=FILING_KEYS)
     members = pools.select(
@@ -202,7 +202,7 @@ def label_filings(labels: DataFrame, directory: DataFrame, corpus: DataFrame) ->
 
 def evidence_texts(corpus: DataFrame, source_pos: DataFrame, specs: DataFrame, k: int) -> DataFrame:
     """Lower-cased texts of the top ``k`` hits per (source_pos, variable), best first."""
-    rows = spread(corpus.join(small_side(source_pos.select("source_pos").distinct()), "source_pos", "left_semi"))
+    rows = rows_at(corpus, source_pos.select("source_pos").distinct(), "left_semi")
     ranked = corpus_ranked(rows, specs, k)
     texts = F.transform("ranked", lambda r: F.lower(F.element_at(F.col("chunks"), r["i"] + 1)["text"]))
     return ranked.select("source_pos", "variable", texts.alias("evidence"))
@@ -273,7 +273,7 @@ def request_status(
 ) -> DataFrame:
     """One status row per requested key: filing, chunks, replies, labels and matches."""
     keys = ingest.request_keys(requests)
-    filings = spread(ingest.first_filing(requests, directory, corpus))
+    filings = ingest.first_filing(requests, directory, corpus)
     chunked = filings.select("company", "year", "source_pos", filing_chunk_count(filings).alias("n_chunks"))
     spec_vars = specs.select("variable").distinct()
     replied = (
@@ -316,7 +316,7 @@ def requested_contexts(
     under ``work_path``) and the k best per pool are gathered into contexts;
     pools without a hit get an empty context.
     """
-    filings = spread(ingest.first_filing(requests, directory, corpus))
+    filings = ingest.first_filing(requests, directory, corpus)
     chunks = text.filing_chunk_array(filings, keys=FILING_KEYS)
     if embedder is None:
         pools = retrieval.variable_pools(chunks, retrieval.VariableSet.from_specs(specs), keys=FILING_KEYS)
@@ -423,20 +423,23 @@ def retry_failed_replies(
     filing, and the prompt is sent again up to ``max_attempts`` times, each
     attempt only for the keys still failing. Every attempt's replies are
     written before the next one reads them, so no prompt is sent twice within
-    an attempt. Returns one row per retried key: attempts used, the last raw
-    reply, its parsed values and its error (null once it succeeded).
+    an attempt. Returns one row per failed key: attempts used, the last raw
+    reply, its parsed values and its error (null once it succeeded). Keys that
+    can't be asked about again have 0 attempts and the reason as their error:
+    ``no_filing``, ``unknown_variable`` or ``no_evidence``.
     """
     spark = replies.sparkSession
     counted = extraction.counted_replies(replies)
     failed = counted.where(F.col("error").isNotNull()).select("company", "year", "variable")
     keyed = failed.withColumn("_key", company_key(F.col("company")))
-    first = ingest.first_filing_keys(
-        keyed.select(F.col("_key").alias("company"), "year").distinct(), directory, corpus
-    ).where(F.col("source_pos").isNotNull())
-    targets = keyed.join(
-        first.select(F.col("company").alias("_key"), "year", "source_pos"), ["_key", "year"]
+    first = ingest.first_filing_keys(keyed.select(F.col("_key").alias("company"), "year").distinct(), directory, corpus)
+    filed = keyed.join(
+        first.select(F.col("company").alias("_key"), "year", "source_pos"), ["_key", "year"], "left"
     ).select("company", "year", "variable", "source_pos")
-    rows = spread(corpus.join(small_side(targets.select("source_pos").distinct()), "source_pos", "left_semi"))
+    filed.write.mode("overwrite").parquet(f"{work_path}/failed")
+    filed = spark.read.parquet(f"{work_path}/failed")
+    targets = filed.where(F.col("source_pos").isNotNull())
+    rows = rows_at(corpus, targets.select("source_pos").distinct(), "left_semi")
     contexts = corpus_contexts(rows, specs, k)
     prompts = extraction.render_prompts(
         contexts.join(targets, ["source_pos", "variable"]), filing_type, keys=("company", "year", "source_pos")
@@ -458,11 +461,15 @@ def retry_failed_replies(
         pending = pending.join(still, keys, "left_semi")
     history = spark.read.parquet(f"{work_path}/attempts")
     last = history.groupBy(*keys).agg(F.max(F.struct("attempts", "raw_response", "values", "error")).alias("m"))
-    return last.select(
-        "company", "year", "variable", "source_pos",
-        F.col("m.attempts").alias("attempts"), F.col("m.raw_response").alias("raw_response"),
-        F.col("m.values").alias("values"), F.col("m.error").alias("error"),
+    asked = last.select(*keys, "m.*")
+    known = specs.select("variable").distinct().withColumn("known", F.lit(True))
+    untried = filed.join(asked, keys, "left_anti").join(known, "variable", "left")
+    reason = (
+        F.when(F.col("source_pos").isNull(), "no_filing").when(F.col("known").isNull(), "unknown_variable").otherwise("no_evidence")
     )
+    return asked.unionByName(
+        untried.select(*keys, F.lit(0).alias("attempts"), reason.alias("error")), allowMissingColumns=True
+    ).select("company", "year", "variable", "source_pos", "attempts", "raw_response", "values", "error")
 
 
 def parsed_reply_column() -> Column:
@@ -501,8 +508,9 @@ def label_coverage(
 def reply_latency(requests: DataFrame, replies: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Hours from a key's first request to the counted reply of each variable, per model.
 
-    Keys are matched on the trimmed, upper-cased company and the year; replies
-    received before the first request (logs replayed from elsewhere) are left out.
+    Keys are matched on the trimmed, upper-cased company and the year. Replies
+    received before the first request (logs replayed from elsewhere) have no
+    latency; ``n_before_request`` counts them.
     """
     first_request = requests.where(F.col("year").isNotNull()).groupBy(
         company_key(F.col("company")).alias("key"), "year"
@@ -510,15 +518,16 @@ def reply_latency(requests: DataFrame, replies: DataFrame, accuracy: int = 10_00
     counted = extraction.latest_replies(replies).withColumn("key", company_key(F.col("company")))
     joined = counted.join(first_request, ["key", "year"])
     hours = (F.unix_micros("received_at") - F.unix_micros("first_requested_at")) / F.lit(3_600_000_000)
-    timed = joined.select("model", hours.alias("hours")).where(F.col("hours") >= 0)
+    timed = joined.select("model", F.when(hours >= 0, hours).alias("hours"))
     q = F.percentile_approx("hours", [0.5, 0.9, 0.99], accuracy)
     per_model = timed.groupBy("model").agg(
-        F.count(F.lit(1)).alias("n_replies"), q.alias("q"), F.max("hours").alias("max_hours")
+        F.count("hours").alias("n_replies"), F.count_if(F.col("hours").isNull()).alias("n_before_request"),
+        q.alias("q"), F.max("hours").alias("max_hours"),
     )
     return per_model.select(
         "model", "n_replies",
         F.col("q")[0].alias("p50_hours"), F.col("q")[1].alias("p90_hours"), F.col("q")[2].alias("p99_hours"),
-        "max_hours",
+        "max_hours", "n_before_request",
     )
 
 
@@ -537,7 +546,7 @@ def filing_changes(corpus: DataFrame, targets: Sequence[str] = TARGET_SECTIONS)
         F.min("source_pos").alias("first_source_pos"), F.count(F.lit(1)).alias("n")
     ).where(F.col("n") > 1).drop("n")
     rows = keyed.join(groups, ["cik_num", "year"]).select("source_pos", "cik_num", "year", "first_source_pos")
-    subset = spread(corpus.join(small_side(rows.select("source_pos")), "source_pos", "left_semi"))
+    subset = rows_at(corpus, rows.select("source_pos"), "left_semi")
     sections = text.clean_sections(text.unpivot_sections(subset, targets)).select(
         "source_pos", "section", "text", word_count(F.col("text")).alias("n_words")
     )

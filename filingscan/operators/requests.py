@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ..functions.keys import company_key
-from ..session import ship_package
 
 
 def day_utc(ts):
@@ -30,35 +26,6 @@ def top_requested_companies(requests: DataFrame, n: int = 10) -> DataFrame:
     return top.select(rank.alias("rank"), "company", "n_requests", "n_years")
 
 
-def _misra_gries(capacity: int):
-    """Per-task Misra-Gries summary of the company column.
-
-    Keeps at most ``capacity`` counters; each count is under the true count of
-    the task by at most rows / (capacity + 1). Emits the counters and one
-    ``None`` row carrying the task's row count.
-    """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            for company, count in pdf["company"].value_counts(dropna=False).items():
-                key = None if pd.isna(company) else company
-                counters[key] = counters.get(key, 0) + int(count)
-            if len(counters) > capacity:
-                # Subtract the (capacity + 1)-th largest count from all and keep positives.
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {k: v - cut for k, v in counters.items() if v > cut}
-        out = pd.DataFrame(
-            {"company": list(counters.keys()), "count": list(counters.values()), "is_total": False}
-        )
-        total = pd.DataFrame({"company": [None], "count": [rows], "is_total": [True]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    return run
-
-
 def heavy_hitter_companies(
     requests: DataFrame,
     share: float = 0.01,
@@ -66,23 +33,22 @@ def heavy_hitter_companies(
 ) -> DataFrame:
     """Companies with at least ``share`` of all request rows, in one bounded-memory pass.
 
-    Every task keeps a Misra-Gries summary of at most ``1 / error`` counters;
-    summaries are summed by company, so an estimate is at most ``error * N``
-    below the true count. Reporting estimates of at least ``(share - error) * N``
-    returns every true heavy hitter, and nothing below ``share - 2 * error``.
+    A sketch of ``5 / error`` counters per task estimates the counts, well within
+    ``error`` of all rows. Reporting estimates of at least ``share - error`` returns
+    every true heavy hitter, and nothing below ``share - 2 * error``.
     """
-    capacity = int(1.0 / error)
-    ship_package(requests.sparkSession)
-    keyed = requests.select(company_key(F.col("company")).alias("company"))
-    summaries = keyed.mapInPandas(_misra_gries(capacity), "company string, count long, is_total boolean")
-    merged = summaries.groupBy("is_total", "company").agg(F.sum("count").alias("count"))
-    # N arrives in the same pass; a scalar subquery hands it to the filter.
-    n_rows = merged.where(F.col("is_total")).select(F.sum("count")).scalar()
-    cands = merged.where(~F.col("is_total"))
-    return cands.where(F.col("count") >= (F.lit(share) - F.lit(error)) * n_rows).select(
-        "company",
+    most = int(2 / share)  # no more companies can have half the share
+    # The sketch passes over nulls, which count towards the total and as a company of their own.
+    totals = requests.select(company_key(F.col("company")).alias("company")).agg(
+        F.call_function("approx_top_k", F.col("company"), F.lit(most), F.lit(int(5 / error))).alias("top"),
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("company").isNull()).alias("n_null"),
+    )
+    unnamed = F.array(F.struct(F.lit(None).cast("string").alias("item"), F.col("n_null").alias("count")))
+    found = totals.select("n", F.inline(F.concat("top", unnamed)))
+    return found.where(F.col("count") >= (share - error) * F.col("n")).where("count > 0").select(
+        F.col("item").alias("company"),
         F.col("count").alias("est_requests"),
-        (F.col("count") / n_rows).alias("share"),
+        (F.col("count") / F.col("n")).alias("share"),
     )
 
 

@@ -15,7 +15,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import ROUND_HALF_UP, Decimal
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType
 
@@ -154,7 +156,12 @@ def _has_keyword(v: Column, ltext: Column) -> Column:
     return F.when(any_kw, 1).otherwise(0)
 
 
-def variable_pools(chunk_arrays: DataFrame, variables: VariableSet, keys: Sequence[str] = ("source_pos",)) -> DataFrame:
+def variable_pools(
+    chunk_arrays: DataFrame,
+    variables: VariableSet,
+    keys: Sequence[str] = ("source_pos",),
+    keep_empty: bool = False,
+) -> DataFrame:
     """Candidate pools of every filing and variable, decided inside each filing row.
 
     Input: ``keys`` and ``chunks`` as ``filing_chunk_array`` gives them. Output,
@@ -166,7 +173,7 @@ def variable_pools(chunk_arrays: DataFrame, variables: VariableSet, keys: Sequen
 
     With flag = 2 * in_scope + has_keyword per chunk, the section fallback and
     then the keyword fallback keep exactly the chunks whose flag is the pool's
-    maximum.
+    maximum. Filings without chunks have no pools, or empty ones with ``keep_empty``.
     """
     spec_array = variables.literal()
 
@@ -223,7 +230,8 @@ def variable_pools(chunk_arrays: DataFrame, variables: VariableSet, keys: Sequen
         *keys, "chunks", lowered.alias("_ltexts"), chunk_vector_parts(F.col("chunks")).alias("vecs")
     )
     pools = F.transform(spec_array, per_variable(F.col("chunks"), F.col("_ltexts")))
-    return bound.select(*keys, "chunks", "vecs", F.inline(pools)).where(F.size("scope_idx") > 0)
+    every = bound.select(*keys, "chunks", "vecs", F.inline(pools))
+    return every if keep_empty else every.where(F.size("scope_idx") > 0)
 
 
 def chunk_vector_parts(chunks: Column, buckets: int = HASH_BUCKETS) -> Column:
@@ -313,6 +321,13 @@ def pool_members(pools: DataFrame, which: str, keys: Sequence[str] = ("source_po
     )
 
 
+@F.pandas_udf(ArrayType(DoubleType()))
+def _to_four_places(scores: pd.Series) -> pd.Series:
+    """Each score rounded by its exact value; Spark's ``round`` goes by its shortest decimal."""
+    place = Decimal("0.0001")
+    return scores.map(lambda row: None if row is None else [float(Decimal(x).quantize(place, ROUND_HALF_UP)) for x in row])
+
+
 def retrieval_stats(scored: DataFrame, k: int = TOP_K, keys: Sequence[str] = ("source_pos",)) -> DataFrame:
     """One row per pool: scope flag, tier, pool size and the ranked scores."""
     ranked = ranked_pools(scored, k)
@@ -322,7 +337,7 @@ def retrieval_stats(scored: DataFrame, k: int = TOP_K, keys: Sequence[str] = ("s
         "scoped",
         "tier",
         F.size("pool_idx").cast("long").alias("pool_size"),
-        F.transform(F.col("ranked"), lambda r: F.round(r["score"], 4)).alias("top_scores"),
+        _to_four_places(F.transform(F.col("ranked"), lambda r: r["score"])).alias("top_scores"),
         F.element_at(F.col("ranked"), 1)["score"].alias("best_score"),
     )
 
@@ -344,6 +359,8 @@ def keyword_hits(chunks: DataFrame, specs: DataFrame) -> DataFrame:
         .limit(MAX_VARIABLES + 1)
         .collect()
     )
+    if len(rows) > MAX_VARIABLES:
+        raise ValueError(f"more than {MAX_VARIABLES} keywords")
     schema = "variable string, keyword string, n_chunks bigint, n_in_scope bigint, n_filings bigint"
     if not rows:
         return chunks.sparkSession.createDataFrame([], schema)
@@ -363,24 +380,19 @@ def keyword_hits(chunks: DataFrame, specs: DataFrame) -> DataFrame:
             for r in rows
         ]
     )
-    lt = F.lower(F.col("text"))
-    hits = chunks.select(
-        "source_pos",
-        F.explode(
-            F.filter(
-                F.transform(
-                    pairs,
-                    lambda p: F.struct(
-                        p["variable"].alias("variable"),
-                        p["keyword"].alias("keyword"),
-                        (F.instr(lt, p["keyword"]) > 0).alias("hit"),
-                        (p["sections"].isNull() | F.array_contains(p["sections"], F.col("section"))).alias("in_scope"),
-                    ),
-                ),
-                lambda h: h["hit"],
-            )
-        ).alias("h"),
-    )
+
+    def found(lowered: Column) -> Column:
+        return F.transform(
+            F.filter(pairs, lambda p: F.instr(lowered, p["keyword"]) > 0),
+            lambda p: F.struct(
+                p["variable"].alias("variable"),
+                p["keyword"].alias("keyword"),
+                (p["sections"].isNull() | F.array_contains(p["sections"], F.col("section"))).alias("in_scope"),
+            ),
+        )
+
+    # The text is lower-cased once per chunk, not once per keyword.
+    hits = chunks.select("source_pos", F.explode(let(F.lower(F.col("text")), found)).alias("h"))
     counted = hits.groupBy(F.col("h.variable").alias("variable"), F.col("h.keyword").alias("keyword")).agg(
         F.count(F.lit(1)).alias("n_chunks"),
         F.count(F.when(F.col("h.in_scope"), 1)).alias("n_in_scope"),

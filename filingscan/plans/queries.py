@@ -168,10 +168,7 @@ def resolve_companies(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus under its declared schema with a trimmed CIK key; rows without a year dropped."""
-    return scan_corpus_files(spark, Tables(spark, folder).path("annual_filings")).select(
-        "source_pos", "filename", "cik", "cik_key", "year",
-        "section_1", "section_1A", "section_2", "section_7", "section_7A", "section_8",
-    )
+    return scan_corpus_files(spark, Tables(spark, folder).path("annual_filings"))
 
 
 def select_filings(spark: SparkSession, folder: str) -> DataFrame:
@@ -428,15 +425,20 @@ def model_call_budget(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def embed_chunks(spark: SparkSession, folder: str) -> DataFrame:
-    """Stand-in embeddings of every corpus chunk, through the batched provider path."""
+    """Stand-in embeddings of every corpus chunk, each asked for once and kept."""
+    run = run_folder(spark, "embed_chunks")
     chunks = text.chunk_filings(_corpus(spark, folder)).select("source_pos", "chunk_id", "text")
-    return extraction.embed_texts(chunks, HashedWordEmbedder()).select("source_pos", "chunk_id", "embedding")
+    vectors = extraction.embed_texts(chunks, HashedWordEmbedder()).select("source_pos", "chunk_id", "embedding")
+    vectors.write.parquet(run)
+    return spark.read.parquet(run)
 
 
 def embed_queries(spark: SparkSession, folder: str) -> DataFrame:
     """Stand-in embedding of every variable's retrieval query, once per job."""
     specs = Tables(spark, folder).variable_specs().select("variable", "query")
-    return extraction.embed_texts(specs, HashedWordEmbedder(), text_col="query")
+    run = run_folder(spark, "embed_queries")
+    extraction.embed_texts(specs, HashedWordEmbedder(), text_col="query").write.parquet(run)
+    return spark.read.parquet(run)
 
 
 def call_extractor(spark: SparkSession, folder: str) -> DataFrame:
@@ -449,7 +451,7 @@ def call_extractor(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_all(spark: SparkSession, folder: str) -> DataFrame:
     """One extraction per corpus row and variable, using the offline extractor."""
-    contexts = jobs.corpus_ranked(_corpus(spark, folder), Tables(spark, folder).variable_specs())
+    contexts = jobs.corpus_ranked(_corpus(spark, folder), Tables(spark, folder).variable_specs(), keep_empty=True)
     ctx = extraction.context_from_ranked(F.col("ranked"), F.col("chunks"))
     pools = contexts.select("source_pos", "variable", ctx.alias("c")).select(
         "source_pos", "variable", "c.context", "c.n_hits", "c.n_words"

@@ -38,6 +38,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         root = tempfile.mkdtemp(prefix="filingscan-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
         spark.sparkContext.setCheckpointDir(root)
@@ -50,18 +52,39 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/filingscan-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that arrived in too few partitions across the cluster.
+def spread(scan: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a table scan that arrives in too few splits across the cluster.
 
     Large inputs already come in many file splits and are left alone; a small
     table stored as one row group is redistributed so that heavy per-row work
-    (chunking, hashing) runs in parallel.
+    (chunking, hashing) runs in parallel. ``scan`` must be a plain scan with at
+    most filters and column expressions: its splits are then known without
+    running anything.
     """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    target = min_partitions or scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(target) if scan.rdd.getNumPartitions() < target else scan
+
+
+def rows_at(scan: DataFrame, chosen: DataFrame, how: str = "inner", max_rows: int | None = None) -> DataFrame:
+    """The rows of a wide table whose ``source_pos`` is in ``chosen``, joined with its columns.
+
+    Few chosen rows are broadcast. Many are first marked in bitmaps, one bit per
+    position of the table, which are small enough to broadcast; only rows that pass
+    them are shuffled, so the text of other rows never moves.
+    """
+    side = small_side(chosen, BROADCAST_MAX_ROWS if max_rows is None else max_rows)
+    if side is not chosen:
+        return spread(scan).join(side, "source_pos", how)
+    marks = chosen.groupBy(F.bitmap_bucket_number("source_pos").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("source_pos")).alias("_bits")
+    )
+    bit = F.bitmap_bit_position("source_pos")
+    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = (
+        spread(scan).withColumn("_bucket", F.bitmap_bucket_number("source_pos")).join(F.broadcast(marks), "_bucket")
+        .where(F.getbit(byte, (bit % 8).cast("int")) == 1).drop("_bucket", "_bits")
+    )
+    return marked.join(chosen, "source_pos", how)
 
 
 _CACHED_SIDES: list[DataFrame] = []
