@@ -211,7 +211,7 @@ def reject_report(
 # --- the filing cache ------------------------------------------------------
 
 
-def _read_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
     """The table at ``path``, or None if there is no such path yet; other errors are raised."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -223,7 +223,7 @@ def _read_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
 
 def read_cache(spark: SparkSession, cache_path: str) -> DataFrame:
     """The filing cache, or an empty table with its schema when none exists yet."""
-    cached = _read_or_none(spark, cache_path, FILING_CACHE)
+    cached = read_or_none(spark, cache_path, FILING_CACHE)
     if cached is None:
         return spark.createDataFrame([], FILING_CACHE)
     return conform(cached, FILING_CACHE, keep_extra=False)
@@ -262,7 +262,7 @@ def cache_filings(
     new_rows.write.mode("append").partitionBy("year").parquet(cache_path)
     if rejects_path is not None:
         rejects = reject_report(requests, directory, corpus).select(*[f.name for f in REJECTS.fields])
-        known = _read_or_none(spark, rejects_path, REJECTS)
+        known = read_or_none(spark, rejects_path, REJECTS)
         if known is not None:
             a, b = rejects.alias("a"), known.select(*K).distinct().alias("b")
             same = F.col("a.company").eqNullSafe(F.col("b.company")) & F.col("a.year").eqNullSafe(F.col("b.year"))

@@ -7,9 +7,10 @@ corpus rows. Retrieval for requested filings runs inside each filing row
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..config import (
     CHUNK_OVERLAP,
@@ -23,7 +24,7 @@ from ..config import (
 from ..functions.keys import company_key
 from ..functions.text import let, word_count, ws_trim
 from ..functions.text import chunk_counts as chunk_count_expr
-from ..schemas import CHUNKS
+from ..schemas import CHUNKS, EXTRACTED
 from ..session import require_rows, rows_at, small_side
 from . import evaluation, extraction, ingest, retrieval, text
 
@@ -300,44 +301,83 @@ def request_status(
 # --- the whole pipeline --------------------------------------------------------
 
 
-def requested_contexts(
-    requests: DataFrame,
-    directory: DataFrame,
-    corpus: DataFrame,
-    specs: DataFrame,
-    k: int = TOP_K,
-    embedder=None,
-    work_path: str | None = None,
+def chunk_contexts(
+    chunks: DataFrame, specs: DataFrame, k: int = TOP_K, embedder=None, vectors_path: str | None = None
 ) -> DataFrame:
-    """Pools of every requested filing and variable with their assembled context.
+    """The assembled context of every filing and variable, empty where a filing has no chunks.
 
-    Without ``embedder`` the stand-in vectors are computed inside each filing
-    row. With one, pooled chunks are embedded by the provider (vectors kept
-    under ``work_path``) and the k best per pool are gathered into contexts;
-    pools without a hit get an empty context.
+    ``chunks`` are chunk arrays keyed by ``FILING_KEYS``. Without ``embedder`` the
+    stand-in vectors are computed inside each filing row. With one, pooled chunks
+    are embedded by the provider (vectors kept under ``vectors_path``) and the k
+    best per pool are gathered into contexts.
     """
-    filings = ingest.first_filing(requests, directory, corpus)
-    chunks = text.filing_chunk_array(filings, keys=FILING_KEYS)
+    variables = retrieval.VariableSet.from_specs(specs)
+    pools = retrieval.variable_pools(chunks, variables, keys=FILING_KEYS, keep_empty=True)
     if embedder is None:
-        pools = retrieval.variable_pools(chunks, retrieval.VariableSet.from_specs(specs), keys=FILING_KEYS)
         ranked = retrieval.ranked_pools(retrieval.scored_pools(pools), k)
         ctx = extraction.context_from_ranked(F.col("ranked"), F.col("chunks"))
         return ranked.select(*FILING_KEYS, "variable", ctx.alias("c")).select(
             *FILING_KEYS, "variable", "c.context", "c.n_hits", "c.n_words"
         )
-    if work_path is None:
-        raise ValueError("provider embeddings need a work_path to keep the vectors")
-    hits = retrieval.retrieve_with_provider(chunks, specs, embedder, f"{work_path}/vectors", k, keys=FILING_KEYS)
+    if vectors_path is None:
+        raise ValueError("provider embeddings need a path to keep the vectors")
+    hits = retrieval.retrieve_with_provider(chunks, specs, embedder, vectors_path, k, keys=FILING_KEYS)
     contexts = extraction.assemble_context(hits, keys=FILING_KEYS)
-    pools = retrieval.variable_pools(chunks, retrieval.VariableSet.from_specs(specs), keys=FILING_KEYS).select(
-        *FILING_KEYS, "variable"
-    )
-    return pools.join(contexts, [*FILING_KEYS, "variable"], "left").select(
+    return pools.select(*FILING_KEYS, "variable").join(contexts, [*FILING_KEYS, "variable"], "left").select(
         *FILING_KEYS, "variable", "context",
         F.coalesce("n_hits", F.lit(0)).alias("n_hits"), F.coalesce("n_words", F.lit(0)).cast("long").alias("n_words"),
     )
 
 
+def served_keys(spark: SparkSession, work_path: str) -> DataFrame | None:
+    """Keys and run of the filings extracted under ``work_path`` so far; None before the first."""
+    stored = ingest.read_or_none(spark, f"{work_path}/extracted", EXTRACTED)
+    return None if stored is None else stored.select(*K, "run").distinct()
+
+
+def extract_requested(
+    requests: DataFrame,
+    directory: DataFrame,
+    corpus: DataFrame,
+    specs: DataFrame,
+    provider,
+    work_path: str,
+    run: str,
+    k: int = TOP_K,
+    filing_type: str = FILING_TYPE,
+    embedder=None,
+    size: int = CHUNK_SIZE,
+    overlap: int = CHUNK_OVERLAP,
+) -> DataFrame:
+    """Extract every variable from the requested filings that no other run has served yet.
+
+    Filings go through the cache (``work_path/cache``). The run's chunks, vectors,
+    contexts, model replies and extractions are each written, under the run's name,
+    before the next step reads them, so nothing is embedded or asked twice.
+    Returns the run's extractions; repeating a run replaces its tables.
+    """
+    spark = requests.sparkSession
+    at = lambda name: f"{work_path}/{name}/run={run}"
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(at(name))
+        return spark.read.schema(df.schema).parquet(at(name))
+
+    cache = ingest.cache_filings(requests, directory, corpus, f"{work_path}/cache", f"{work_path}/rejects")
+    fresh = ingest.request_keys(requests)
+    served = served_keys(spark, work_path)
+    if served is not None:
+        fresh = fresh.join(served.where(F.col("run") != run), K, "left_anti")
+    wanted = cache.select(*K, "source_pos").join(fresh, K, "left_semi")
+    first = wanted.groupBy(*K).agg(F.min("source_pos").alias("source_pos"))
+    filings = cache.join(small_side(first), [*K, "source_pos"], "left_semi")
+    chunks = kept(text.filing_chunk_array(filings, size, overlap, keys=FILING_KEYS), "chunks")
+    contexts = kept(chunk_contexts(chunks, specs, k, embedder, at("vectors")), "contexts")
+    prompts = extraction.render_prompts(contexts.where(F.col("n_hits") > 0), filing_type, keys=FILING_KEYS)
+    replies = kept(extraction.call_extractor(prompts, provider, keys=FILING_KEYS), "replies")
+    return kept(extraction.extract_all(contexts, replies, keys=FILING_KEYS), "extracted")
+
+
 def extract_and_score(
     requests: DataFrame,
     directory: DataFrame,
@@ -349,31 +389,23 @@ def extract_and_score(
     k: int = TOP_K,
     filing_type: str = FILING_TYPE,
     embedder=None,
+    size: int = CHUNK_SIZE,
+    overlap: int = CHUNK_OVERLAP,
 ) -> DataFrame:
-    """Resolve, chunk, retrieve, extract with a model and score every requested filing.
+    """Cache, chunk, embed, retrieve, extract with a model and score every requested filing.
 
     ``embedder`` (optional) is an embedding provider for retrieval; without it
-    the stand-in vectors are used.
-
-    Labels are checked before any model call. Model replies are written to
-    ``work_path/replies`` before they are used, so later steps and retries
-    never call the model twice for a prompt; results go to ``work_path/results``
-    (CSV) and accuracy to ``work_path/accuracy``.
+    the stand-in vectors are used. Labels are checked before any model call. Only
+    filings that earlier runs on the same ``work_path`` haven't served are chunked,
+    embedded and asked about (see ``extract_requested``). Results go to
+    ``work_path/results`` (CSV) and accuracy to ``work_path/accuracy``.
     """
     spark = requests.sparkSession
     wanted = load_ground_truth(labels, requests)
-    # Contexts feed both the prompts and the empty records of pools without
-    # evidence; writing them once keeps retrieval from running twice.
-    requested_contexts(requests, directory, corpus, specs, k, embedder, work_path).write.mode("overwrite").parquet(
-        f"{work_path}/contexts"
+    extract_requested(
+        requests, directory, corpus, specs, provider, work_path, uuid.uuid4().hex, k, filing_type, embedder, size, overlap
     )
-    contexts = spark.read.parquet(f"{work_path}/contexts")
-    with_hits = contexts.where(F.col("n_hits") > 0)
-    prompts = extraction.render_prompts(with_hits, filing_type, keys=FILING_KEYS)
-    calls = extraction.call_extractor(prompts, provider, keys=FILING_KEYS)
-    calls.write.mode("overwrite").parquet(f"{work_path}/replies")
-    stored = spark.read.parquet(f"{work_path}/replies")
-    extracted = extraction.extract_all(contexts, stored, keys=FILING_KEYS)
+    extracted = spark.read.schema(EXTRACTED).parquet(f"{work_path}/extracted")
     results = evaluation.results_from_counted(wanted, extracted.select("company", "year", "variable", "values"))
     results.write.mode("overwrite").parquet(f"{work_path}/results_table")
     table = spark.read.parquet(f"{work_path}/results_table")

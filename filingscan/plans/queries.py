@@ -474,11 +474,11 @@ def retry_failed_replies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_and_score(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole job with the offline extractor: results per label of the requested filings."""
+    """The whole job with the offline embedder and extractor: results per label of the requested filings."""
     t = Tables(spark, folder)
     return jobs.extract_and_score(
         t.requests(), t.ticker_directory(), t.filings(), t.variable_specs(), t.ground_truth(),
-        PatternExtractor(), run_folder(spark, "extract_and_score"),
+        PatternExtractor(), run_folder(spark, "extract_and_score"), embedder=HashedWordEmbedder(),
     )
 
 
@@ -538,11 +538,11 @@ def stream_reply_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_extract_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole job over the request stream, with the offline extractor."""
+    """The whole job over the request stream, with the offline embedder and extractor."""
     t = Tables(spark, folder)
     return streams.stream_extract_requests(
         spark, folder, "extraction_requests.parquet", t.ticker_directory(), t.filings(), t.variable_specs(),
-        t.ground_truth(), PatternExtractor(), run_folder(spark, "stream_extract_requests"),
+        t.ground_truth(), PatternExtractor(), run_folder(spark, "stream_extract_requests"), embedder=HashedWordEmbedder(),
     )
 
 

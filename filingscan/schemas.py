@@ -113,6 +113,22 @@ FILING_CACHE = _struct(
     *[(s, StringType()) for s in ALL_SECTIONS],
 )
 
+# Extractions of the whole job; ``run`` is the folder of the run that made them.
+EXTRACTED = _struct(
+    ("company", StringType()),
+    ("year", IntegerType()),
+    ("source_pos", LongType()),
+    ("variable", StringType()),
+    ("values", ArrayType(StringType())),
+    ("context", StringType()),
+    ("error", StringType()),
+    ("called", BooleanType()),
+    ("run", StringType()),
+)
+
+# Keys that the streamed job has been asked for, by run.
+ASKED = _struct(("company", StringType()), ("year", IntegerType()), ("run", StringType()))
+
 REJECTS = _struct(
     ("company", StringType()),
     ("year", IntegerType()),

@@ -76,8 +76,9 @@ def test_failed_calls_are_retried_until_they_succeed(spark, sf01, tmp_path):
         FailOnceExtractor(str(markers)), str(tmp_path / "run"), max_attempts=3,
     ).collect()
     assert out, "the reply log has failed replies with a filing"
-    assert {r.attempts for r in out} == {2}
-    assert all(r.error is None for r in out)
+    assert {r.attempts for r in out} <= {0, 2} and any(r.attempts for r in out)
+    assert all(r.error is None for r in out if r.attempts)
+    assert {r.error for r in out if not r.attempts} <= {"no_filing", "unknown_variable", "no_evidence"}
 
 
 def test_embedding_calls_hold_at_most_100_texts(spark, sf001, tmp_path):
@@ -111,6 +112,38 @@ def test_whole_job_with_provider_vectors_equals_in_row_vectors(spark, sf001, tmp
     assert in_row.exceptAll(provided).count() == 0 and provided.exceptAll(in_row).count() == 0
 
 
+class CountingExtractor:
+    """Leaves one file per model call in a folder (made up for the test)."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    def __call__(self):
+        inner, folder = PatternExtractor()(), self.folder
+
+        def complete(system: str, user: str) -> str:
+            open(f"{folder}/{uuid.uuid4().hex}", "w").close()
+            return inner(system, user)
+
+        return complete
+
+
+def test_a_second_run_asks_and_embeds_nothing_again(spark, sf001, tmp_path):
+    t = Tables(spark, sf001)
+    calls = tmp_path / "calls"
+    calls.mkdir()
+    runs = []
+    for _ in range(2):
+        out = jobs.extract_and_score(
+            t.requests(), t.ticker_directory(), t.filings(), t.variable_specs(), t.ground_truth(),
+            CountingExtractor(str(calls)), str(tmp_path / "run"), embedder=HashedWordEmbedder(), size=400, overlap=40,
+        )
+        runs.append((sorted(map(str, out.collect())), len(list(calls.iterdir()))))
+    assert runs[0] == runs[1] and runs[0][1] > 0
+    chunks = spark.read.parquet(str(tmp_path / "run" / "chunks"))
+    assert chunks.select("company", "year").distinct().count() == chunks.count() > 0
+
+
 class FailsForOneVariable:
     """Answers every prompt except those about one variable, which raise (made up for the test)."""
 
