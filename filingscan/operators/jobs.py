@@ -68,32 +68,18 @@ def ground_truth_audit(labels: DataFrame, directory: DataFrame, corpus: DataFram
 # --- chunk store -------------------------------------------------------------
 
 
-def first_filing_chunks(
-    requests: DataFrame,
-    directory: DataFrame,
-    corpus: DataFrame,
-    size: int = CHUNK_SIZE,
-    overlap: int = CHUNK_OVERLAP,
-    min_chars: int = MIN_SECTION_CHARS,
-) -> DataFrame:
-    """Chunks of the first filing of every requested key, one row per chunk."""
-    filings = ingest.first_filing(requests, directory, corpus)
-    chunks = text.chunk_filings(filings, size, overlap, min_chars, keys=FILING_KEYS)
-    return chunks.select("company", "year", "chunk_id", "source_pos", "section", "section_pos", "chunk_idx", "text")
-
-
 def store_chunks(requests: DataFrame, directory: DataFrame, corpus: DataFrame, chunk_path: str) -> DataFrame:
     """Write the chunks of every requested filing as a durable table and read it back.
 
-    The table is overwritten under its declared schema, read back under that
-    schema, and each row carries its filing's chunk count.
+    The table is overwritten under its declared schema and read back under that
+    schema. Each row carries its filing's chunk count, taken from the filing's word
+    counts, so no chunk text is shuffled for it.
     """
-    spark = requests.sparkSession
-    chunks = first_filing_chunks(requests, directory, corpus)
+    filings = ingest.first_filing(requests, directory, corpus)
+    filings = filings.withColumn("n_chunks_of_filing", filing_chunk_count(filings))
+    chunks = text.chunk_filings(filings, keys=(*FILING_KEYS, "n_chunks_of_filing"))
     chunks.select([F.col(f.name).cast(f.dataType) for f in CHUNKS.fields]).write.mode("overwrite").parquet(chunk_path)
-    stored = spark.read.schema(CHUNKS).parquet(chunk_path)
-    counts = stored.groupBy(*K).agg(F.count(F.lit(1)).alias("n_chunks_of_filing"))
-    return stored.join(counts, K)
+    return requests.sparkSession.read.schema(CHUNKS).parquet(chunk_path)
 
 
 def model_call_budget(
@@ -274,6 +260,9 @@ def request_status(
 ) -> DataFrame:
     """One status row per requested key: filing, chunks, replies, labels and matches."""
     keys = ingest.request_keys(requests)
+    # Only labels and replies of requested keys are scored.
+    asked = small_side(keys)
+    labels, replies = labels.join(asked, K, "left_semi"), replies.join(asked, K, "left_semi")
     filings = ingest.first_filing(requests, directory, corpus)
     chunked = filings.select("company", "year", "source_pos", filing_chunk_count(filings).alias("n_chunks"))
     spec_vars = specs.select("variable").distinct()

@@ -109,7 +109,7 @@ def approx_vocabulary(
     rsd: float = 0.01,
 ) -> DataFrame:
     """Exact word totals and estimated distinct lower-cased words per target section."""
-    sections = corpus.select(F.inline(section_array(corpus, targets, clean=True)))
+    sections = corpus.select(F.inline_outer(section_array(corpus, targets, clean=True)))
     words = sections.where(F.col("text") != "").select(
         "section", F.explode(F.split(F.lower(F.col("text")), " ")).alias("w")
     )

@@ -230,7 +230,8 @@ def variable_pools(
         *keys, "chunks", lowered.alias("_ltexts"), chunk_vector_parts(F.col("chunks")).alias("vecs")
     )
     pools = F.transform(spec_array, per_variable(F.col("chunks"), F.col("_ltexts")))
-    every = bound.select(*keys, "chunks", "vecs", F.inline(pools))
+    # Outer forms, here and below, spare a test for empty arrays that would build them twice.
+    every = bound.select(*keys, "chunks", "vecs", F.inline_outer(pools)).where(F.col("scope_idx").isNotNull())
     return every if keep_empty else every.where(F.size("scope_idx") > 0)
 
 
@@ -292,7 +293,7 @@ def retrieve(
             r["score"].alias("score"),
         ),
     )
-    return ranked.select(*keys, "variable", F.inline(hits)).select(
+    return ranked.select(*keys, "variable", F.inline_outer(hits)).select(
         *keys,
         "variable",
         "rank",
@@ -309,7 +310,7 @@ def pool_members(pools: DataFrame, which: str, keys: Sequence[str] = ("source_po
     """Explode ``scope_idx`` or ``pool_idx`` into one row per pooled chunk."""
     idx = F.col(which)
     members = F.transform(idx, lambda i: F.element_at(F.col("chunks"), i + 1))
-    return pools.select(*keys, "variable", "scoped", "tier", F.explode(members).alias("c")).select(
+    return pools.select(*keys, "variable", "scoped", "tier", F.explode_outer(members).alias("c")).select(
         *keys,
         "variable",
         F.col("c.chunk_id").alias("chunk_id"),

@@ -46,7 +46,7 @@ def unpivot_sections(
     keys: Sequence[str] = KEYS,
 ) -> DataFrame:
     """One row per corpus row and target section, in target order; a missing column is null."""
-    return corpus.select(*keys, F.inline(section_array(corpus, targets, clean=False)))
+    return corpus.select(*keys, F.inline_outer(section_array(corpus, targets, clean=False)))
 
 
 def clean_sections(sections: DataFrame) -> DataFrame:
@@ -72,7 +72,8 @@ def chunk_words(
     """
     check_chunking(size, overlap)
     others = [c for c in sections.columns if c not in ("text", "n_chars")]
-    return sections.select(*others, F.inline(chunk_windows(F.col("text"), size, overlap)))
+    windows = sections.select(*others, F.inline_outer(chunk_windows(F.col("text"), size, overlap)))
+    return windows.where(F.col("chunk_idx").isNotNull())
 
 
 def kept_sections(
@@ -82,8 +83,9 @@ def kept_sections(
     keys: Sequence[str] = KEYS,
 ) -> DataFrame:
     """Cleaned target sections long enough to chunk, with ``n_chars``."""
-    # Cleaning inside the generator keeps the length filter from repeating it.
-    sections = corpus.select(*keys, F.inline(section_array(corpus, targets, clean=True)))
+    # Cleaning inside the generator keeps the length filter from repeating it. The outer
+    # form does too: Spark would test the array for being empty by building it once more.
+    sections = corpus.select(*keys, F.inline_outer(section_array(corpus, targets, clean=True)))
     return drop_short_sections(sections.withColumn("n_chars", F.length("text")), min_chars)
 
 
@@ -155,9 +157,7 @@ def chunk_documents(
     """Clean and chunk free documents with the rules used for filing sections."""
     text = clean_text(F.col("text"))
     kept = documents.select("doc_id", text.alias("text")).where(F.length("text") >= F.lit(max(min_chars, 1)))
-    return kept.select("doc_id", F.inline(chunk_windows(F.col("text"), size, overlap))).select(
-        "doc_id", "chunk_idx", "text", "n_words"
-    )
+    return chunk_words(kept, size, overlap).select("doc_id", "chunk_idx", "text", "n_words")
 
 
 def chunk_stats(

@@ -360,7 +360,7 @@ def score_cosine(spark: SparkSession, folder: str) -> DataFrame:
     """Cosine score of every pooled chunk against its variable's query."""
     pools = jobs.corpus_pools(_corpus(spark, folder), Tables(spark, folder).variable_specs())
     scored = retrieval.scored_pools(pools)
-    return scored.select("source_pos", "variable", "chunks", F.explode("scored").alias("s")).select(
+    return scored.select("source_pos", "variable", "chunks", F.explode_outer("scored").alias("s")).select(
         "source_pos",
         "variable",
         F.element_at(F.col("chunks"), F.col("s.i") + 1)["chunk_id"].alias("chunk_id"),
@@ -371,7 +371,7 @@ def score_cosine(spark: SparkSession, folder: str) -> DataFrame:
 def rank_top_k(spark: SparkSession, folder: str) -> DataFrame:
     """The three best chunks of every pool, best first."""
     ranked = jobs.corpus_ranked(_corpus(spark, folder), Tables(spark, folder).variable_specs())
-    return ranked.select("source_pos", "variable", "chunks", F.posexplode("ranked").alias("r", "s")).select(
+    return ranked.select("source_pos", "variable", "chunks", F.posexplode_outer("ranked").alias("r", "s")).select(
         "source_pos",
         "variable",
         (F.col("r") + 1).alias("rank"),

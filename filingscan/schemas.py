@@ -91,6 +91,7 @@ CHUNKS = _struct(
     ("section_pos", IntegerType()),
     ("chunk_idx", IntegerType()),
     ("text", StringType()),
+    ("n_chunks_of_filing", LongType()),
 )
 
 # Corpus-keyed chunks, as the streaming chunk job appends them.
