@@ -178,7 +178,7 @@ def write_warc(archives: DataFrame, path: str, order: Column | None = None, leas
     found = revisits(converted_records(archives, with_payload=False), F.col("date") if order is None else order, least_bytes)
     (
         converted_records(archives).join(found, "record_id", "left").select(warc_text().alias("value"))
-        .write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
+        .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED")
         .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
     )
 
