@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ..session import run_folder, ship_package
+from .batches import small
 
 # Frequent function words by language.
 COMMON_WORDS = {
@@ -112,7 +113,7 @@ def document_statistics(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
 
     def run(batches):
-        for batch in batches:
+        for batch in small(batches):
             columns = list(zip(*(text_statistics(t or b"") for t in batch.column("text").to_pylist()))) or [()] * 7
             numbers = [pa.array(c, pa.int64()) for c in columns[:5]]
             lists = [pa.array(list(c), pa.list_(pa.float64())) for c in columns[5:]]
@@ -137,7 +138,7 @@ def language_references(stats: DataFrame) -> dict[str, tuple[np.ndarray, np.ndar
     """
 
     def run(batches):
-        for batch in batches:
+        for batch in small(batches):
             langs = np.array(batch.column("lang").to_pylist())
             rows = np.hstack([
                 _shares(np.array(batch.column(c).to_pylist(), float).reshape(len(langs), -1)) for c in ("classes", "common")
@@ -209,7 +210,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     references = language_references(stats)
 
     def run(batches):
-        for batch in batches:
+        for batch in small(batches):
             lists = [np.array(batch.column(c).to_pylist(), float).reshape(batch.num_rows, -1) for c in ("classes", "common")]
             far = distances(*lists, batch.column("lang").to_pylist(), references)
             numbers = [batch.column(c).to_numpy() for c in ("n_words", "n_repeat_words")]

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..session import ship_package
+from .batches import small
 from .tokens import encoder, tokenizer_path
 
 FILE_SCHEMA = "doc_id long, n_tokens int, tokens array<int>"
@@ -32,7 +33,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int, folder: str |
     def run(batches):
         encode = encoder(tokenizer_path(tokenizer, folder)).encode
         end = np.array([end_id], "<u4").tobytes()
-        for batch in batches:
+        for batch in small(batches):
             packed = [encode(text or "") + end for text in batch.column("text").to_pylist()]
             sizes = np.array([len(p) // 4 for p in packed], np.int32)
             starts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
@@ -88,7 +89,7 @@ def token_file_digest(spark: SparkSession, path: str) -> DataFrame:
     rows = read_token_files(spark, path)
 
     def run(batches):
-        for batch in batches:
+        for batch in small(batches):
             tokens = batch.column("tokens")
             ids, ends = tokens.flatten().to_numpy().astype("<i4", copy=False), np.cumsum(batch.column("n_tokens").to_numpy())
             starts = np.concatenate([[0], ends[:-1]]) if len(ends) else ends

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ..session import ship_package
+from .batches import small
 
 # Letters that a digit or symbol can stand for.
 LEET = {
@@ -82,7 +83,7 @@ def character_model(docs: DataFrame) -> np.ndarray:
 
     def run(batches):
         total = np.zeros(LETTERS**3, np.int64)
-        for batch in batches:
+        for batch in small(batches):
             for text in batch.column("text").to_pylist():
                 codes = letter_codes(text.lower())
                 for at in range(0, len(codes), STRETCH):
@@ -178,7 +179,7 @@ def _evidence(docs: DataFrame, model: ToxicityModel, kept: list[str]) -> DataFra
 
     def run(batches):
         of = model.evidence()
-        for batch in batches:
+        for batch in small(batches):
             pairs = np.array([of(t or "") for t in batch.column("text").to_pylist()], float).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in kept), pa.array(pairs[:, 0]), pa.array(pairs[:, 1])],
@@ -205,7 +206,7 @@ def _learnt_sequences(rows: DataFrame, characters: np.ndarray) -> tuple[np.ndarr
 
     def run(batches):
         reading = lru_cache(100_000)(lambda word: restore(word, characters))
-        for batch in batches:
+        for batch in small(batches):
             groups = {0: [], 1: []}
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
                 codes = letter_codes(f" {restored_text(text or '', reading)} ")
