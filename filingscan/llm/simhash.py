@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from ..session import run_folder, ship_package
+from .batches import small
 from .graph import connected_components
 
 BITS = 64
@@ -50,7 +51,7 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     ship_package(docs.sparkSession)
 
     def run(batches):
-        for batch in batches:
+        for batch in small(batches):
             bits = [fingerprint(t or b"", shingle_words) for t in batch.column("text").to_pylist()]
             column = pa.array(np.array(bits, np.uint64).view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), column], ["doc_id", "bits"])
@@ -75,7 +76,7 @@ def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
         raise ValueError("max_bits must be even: both fingerprints search half of the distance")
     # Looking up multiplies the rows, so they are dealt out before it, not merged into few tasks.
     tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = distinct.select("bits").repartition(tasks, "bits")
+    distinct = distinct.select("bits").repartition(tasks)
     masks = F.array(*[F.lit(m).cast("long") for m in ball(max_bits // 2)])
     probes = distinct.select("bits", F.explode(F.transform(masks, lambda m: F.col("bits").bitwiseXOR(m))).alias("probe"))
     shared = probes.groupBy("probe").agg(F.array_sort(F.collect_set("bits")).alias("found")).where("size(found) > 1")
