@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from ..session import run_folder, ship_package
+from .batches import small
 from .suffixes import repeated_starts
 
 MIN_BYTES = 400
@@ -109,7 +110,7 @@ def _texts(docs: DataFrame, carried: list[str], length: int, anchor: int) -> Dat
 
     def run(batches):
         key, pack = TaskContext.get().partitionId() << 40, zstandard.ZstdCompressor(3).compress
-        for batch in batches:
+        for batch in small(batches):
             texts = [t or b"" for t in batch.column("text").to_pylist()]
             parts = [segments(t, length, anchor) for t in texts]
             lists = [_long_lists([p[i] for p in parts], k) for i, k in enumerate((pa.int64(), pa.int32(), pa.int64(), pa.int64()))]
@@ -143,7 +144,7 @@ def _compared(length: int):
             columns = list(zip(*rows)) or [()] * 3
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["row_key", "start", "count"])
 
-        for batch in batches:
+        for batch in small(batches):
             for anchor, row_key, start, text in zip(*(batch.column(c).to_pylist() for c in ("anchor", "row_key", "start", "bytes"))):
                 if size >= BLOCK_BYTES and anchor != last:
                     yield found()
@@ -159,17 +160,21 @@ def _compared(length: int):
 def repeated_runs(texts: DataFrame, length: int, crowded: int, folder: str) -> DataFrame:
     """(``row_key``, ``start``, ``count``): runs of strings that also start elsewhere."""
     spark = texts.sparkSession
+
+    def kept(rows: DataFrame, name: str) -> DataFrame:
+        """Written and read again; Spark can then split a hot anchor in a join with it."""
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     every = texts.select("row_key", F.inline(F.arrays_zip("starts", "counts", "anchors", "segments"))).toDF(
         "row_key", "start", "count", "anchor", "segment"
     )
-    shared = every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    every.join(shared, "anchor").write.parquet(f"{folder}/shared")
-    rows = spark.read.parquet(f"{folder}/shared")
-
-    kinds = rows.groupBy("anchor", "segment").agg(F.count("*").alias("n"), F.min("row_key").alias("first_key"))
-    per_anchor = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"))
-    kinds.join(per_anchor, "anchor").where("n > 1 or kinds > 1").write.parquet(f"{folder}/kinds")
-    kinds = spark.read.parquet(f"{folder}/kinds")
+    shared = kept(every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "anchors")
+    rows = kept(every.join(shared, "anchor"), "shared")
+
+    kinds = kept(rows.groupBy("anchor", "segment").agg(F.count("*").alias("n"), F.min("row_key").alias("first_key")), "segments")
+    per_anchor = kept(kinds.groupBy("anchor").agg(F.count("*").alias("kinds")), "per_anchor")
+    kinds = kept(kinds.join(per_anchor, "anchor").where("n > 1 or kinds > 1"), "kinds")
     whole = rows.join(kinds.where("n > 1").select("anchor", "segment"), ["anchor", "segment"]).select("row_key", "start", "count")
 
     # One of each differing segment takes its bytes along.
@@ -182,7 +187,7 @@ def repeated_runs(texts: DataFrame, length: int, crowded: int, folder: str) -> D
         unpack = zstandard.ZstdDecompressor().decompress
         names = ["anchor", "row_key", "start", "bytes", "single"]
         types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64()]
-        for batch in batches:
+        for batch in small(batches):
             for row_key, packed, parts in zip(*(batch.column(c).to_pylist() for c in ("row_key", "packed", "parts"))):
                 text, seen, out = unpack(packed), set(), []
                 for p in parts:
@@ -199,10 +204,12 @@ def repeated_runs(texts: DataFrame, length: int, crowded: int, folder: str) -> D
                 columns = list(zip(*out)) or [()] * 5
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
-    texts.select("row_key", "packed").join(needed, "row_key").mapInArrow(
-        cut, "anchor long, row_key long, start long, bytes binary, single long"
-    ).write.parquet(f"{folder}/pieces")
-    pieces = spark.read.parquet(f"{folder}/pieces")
+    pieces = kept(
+        texts.select("row_key", "packed").join(needed, "row_key").mapInArrow(
+            cut, "anchor long, row_key long, start long, bytes binary, single long"
+        ),
+        "pieces",
+    )
     compared = (
         pieces.where("single is null").select("anchor", "row_key", "start", "bytes")
         .repartition("anchor").sortWithinPartitions("anchor")
@@ -254,7 +261,7 @@ def remove_repeats(
         unpack = zstandard.ZstdDecompressor().decompress
         names = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
         types = [pa.int64()] * 3 + [pa.string(), pa.binary()]
-        for batch in batches:
+        for batch in small(batches):
             out = []
             for packed, found in zip(*(batch.column(c).to_pylist() for c in ("packed", "runs"))):
                 text = unpack(packed)
