@@ -112,10 +112,13 @@ def sort_suffixes(symbols: np.ndarray, depth: int, packed: np.ndarray | None = N
     return np.concatenate(out)
 
 
-def common_prefix_at_least(order: np.ndarray, packed: np.ndarray, depth: int) -> np.ndarray:
-    """Whether each suffix but the last shares ``depth`` symbols with the next one in order."""
+def common_prefix_at_least(order: np.ndarray, packed: np.ndarray, depth: int, whole: np.ndarray) -> np.ndarray:
+    """Whether each suffix but the last shares ``depth`` symbols with the next one in order.
+
+    Only positions marked in ``whole``, whose texts go on for so long, are compared.
+    """
     left, right = order[:-1], order[1:]
-    alike = np.arange(len(left))
+    alike = np.flatnonzero(whole[left] & whole[right])
     for offset in [*_offsets(depth - _PACKED), depth - _PACKED]:
         alike = alike[packed[left[alike] + offset] == packed[right[alike] + offset]]
     out = np.zeros(len(left), bool)
@@ -130,11 +133,13 @@ def repeated_starts(texts: list[bytes], length: int) -> list[np.ndarray]:
     symbols, starts = join_texts(texts)
     packed = _packed(symbols, length)
     order = sort_suffixes(symbols, length, packed)
-    alike = common_prefix_at_least(order, packed, length) if len(order) else np.zeros(0, bool)
+    whole = np.zeros(len(symbols), bool)
+    for start, text in zip(starts, texts):
+        whole[start : start + max(0, len(text) - length + 1)] = True
+    alike = common_prefix_at_least(order, packed, length, whole) if len(order) else np.zeros(0, bool)
     repeated = np.zeros(len(symbols) + 1, bool)
     repeated[order[:-1][alike]] = True
     repeated[order[1:][alike]] = True
-    # Strings that run over a text's end hold a 0 and don't count.
     return [
         np.flatnonzero(repeated[start : start + max(0, len(text) - length + 1)]) for start, text in zip(starts, texts)
     ]
