@@ -19,11 +19,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from ..session import ship_package
+from .batches import small
 from .tokens import encoder, tokenizer_path
 
 CAPACITY = 2048
 # Remainders that a task holds before it packs them.
-POOL = 8192
+POOL = 4096
+# Packing runs beside other stages' data in the same workers, so it keeps fewer words.
+CACHE_WORDS = 500_000
 
 PIECE_SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -133,7 +136,7 @@ def pack_documents(
     ship_package(docs.sparkSession)
 
     def run(batches):
-        encode = encoder(tokenizer_path(tokenizer, folder)).encode
+        encode = encoder(tokenizer_path(tokenizer, folder), CACHE_WORDS).encode
         end = np.array([end_id], "<u4").tobytes()
         # Sequence numbers of different tasks never meet.
         sequence = TaskContext.get().partitionId() << 40
@@ -164,7 +167,7 @@ def pack_documents(
             held.clear()
             return batch_of(rows)
 
-        for batch in batches:
+        for batch in small(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 ids = encode(text or "") + end

@@ -140,8 +140,8 @@ class WordEncoder(dict):
 _ENCODERS: dict[str, WordEncoder] = {}
 
 
-def encoder(path: str) -> WordEncoder:
+def encoder(path: str, cache_words: int = CACHE_WORDS) -> WordEncoder:
     """The process's encoder of a vocabulary file; its cache outlives a task."""
     if path not in _ENCODERS:
-        _ENCODERS[path] = WordEncoder(path)
+        _ENCODERS[path] = WordEncoder(path, cache_words)
     return _ENCODERS[path]
