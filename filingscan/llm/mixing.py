@@ -3,8 +3,8 @@
 Each source is cut into blocks of about equal size. Pfair scheduling gives the
 k-th block of a source with weight w the window from k / w to (k + 1) / w, and the
 earliest deadline goes first. At no point is a source a whole block ahead of or
-behind its weight. The schedule repeats after a fixed number of slots, so only one
-period is computed, and every document's place follows from its source and hash.
+behind its weight. The schedule repeats after a fixed number of slots. A document's
+block follows from the bytes of its source that come before it in the order of hashes.
 """
 
 from __future__ import annotations
@@ -12,13 +12,18 @@ from __future__ import annotations
 import heapq
 import math
 
-from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, functions as F
 
 # Slots of one period: weights are kept to this precision.
 PERIOD = 1000
 MAX_SOURCES = 10_000
+# Blocks are at most this large, and smaller if a source would have fewer than
+# LEAST_BLOCKS; only beyond MAX_BLOCKS in all do they grow.
 BLOCK_BYTES = 1 << 20
+LEAST_BLOCKS = 64
+MAX_BLOCKS = 1 << 18
 _HASHES = 1 << 40
 
 
@@ -48,26 +53,37 @@ def pfair_schedule(slots: list[int]) -> list[list[int]]:
     return places
 
 
-def _plan(docs: DataFrame, source: Column, size: Column, weights: dict | None, temperature: float, block_bytes: int, repeat: bool):
-    """Per source: number of blocks, places in a period, and the place where the schedule ends."""
-    totals = docs.groupBy(source.alias("source")).agg(F.sum(size).alias("bytes")).limit(MAX_SOURCES + 1).collect()
+def _block_places(weights: list[float], blocks: list[int]) -> list[np.ndarray]:
+    """For each source the places of its first blocks; the schedule repeats after a period."""
+    slots = slots_by_weight(weights) if weights else []
+    period = sum(slots)
+    numbers = [np.arange(n) for n in blocks]
+    return [k // n * period + np.array(own)[k % n] for k, n, own in zip(numbers, slots, pfair_schedule(slots))]
+
+
+def _block_bytes(amounts: list[float]) -> int:
+    """Size of a block for sources that bring these bytes: the smallest one still has many blocks."""
+    return max(1, math.ceil(max(min(BLOCK_BYTES, min(amounts) / LEAST_BLOCKS), sum(amounts) / MAX_BLOCKS)))
+
+
+def _sources(docs: DataFrame) -> list:
+    """Name and bytes of each source."""
+    totals = docs.groupBy("from_source").agg(F.sum("size").alias("bytes")).limit(MAX_SOURCES + 1).collect()
     if len(totals) > MAX_SOURCES:
         raise ValueError(f"more than {MAX_SOURCES} sources")
-    totals = sorted(totals, key=lambda r: (r.source is not None, r.source))
-    bytes_of = [max(r.bytes or 0, 1) for r in totals]
+    return sorted(totals, key=lambda r: (r.from_source is not None, r.from_source))
+
+
+def _shares(totals: list, weights: dict | None, temperature: float) -> list[float]:
+    """Target share of each source."""
     if weights is None:
-        shares = [(b / sum(bytes_of)) ** temperature for b in bytes_of]
-    elif missing := [r.source for r in totals if weights.get(r.source, 0) <= 0]:
+        every = sum(r.bytes for r in totals)
+        shares = [(max(r.bytes, 1) / max(every, 1)) ** temperature for r in totals]
+    elif missing := [r.from_source for r in totals if weights.get(r.from_source, 0) <= 0]:
         raise ValueError(f"sources without a weight: {missing[:10]}")
     else:
-        shares = [weights[r.source] for r in totals]
-    slots = slots_by_weight(shares) if shares else []
-    places, period = pfair_schedule(slots), sum(slots)
-    blocks = [max(1, round(b / block_bytes)) for b in bytes_of]
-    last = [((n - 1) // k) * period + p[(n - 1) % k] for n, k, p in zip(blocks, slots, places)]
-    end = max(last, default=0) + 1
-    passes = [-(-(-(-end // period) * k) // n) if repeat else 1 for n, k in zip(blocks, slots)]
-    return [(r.source, n, p, m) for r, n, p, m in zip(totals, blocks, places, passes)], period, end
+        shares = [weights[r.from_source] for r in totals]
+    return [share / sum(shares) for share in shares]
 
 
 def mix_sources(
@@ -75,7 +91,7 @@ def mix_sources(
     weights: dict[str | None, float] | None = None,
     temperature: float = 1.0,
     repeat: bool = False,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
 ) -> DataFrame:
     """Every row of ``docs`` as the struct ``row``, with its ``place`` in the mix and its ``pass``.
 
@@ -84,32 +100,65 @@ def mix_sources(
     With ``repeat``, sources that run out start again until each document of every
     source has come once, so the weights hold to the end. Otherwise each document
     comes once, and a source that has run out leaves its places to the others.
+    Blocks have ``block_bytes``, by default a size of which every source has many.
     A null source is a source of its own. Rows without text count as empty.
     """
-    size = F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0))
-    plan, period, end = _plan(docs, F.col("source").cast("string"), size, weights, temperature, block_bytes, repeat)
-    schema = StructType([
-        StructField("of", docs.select(F.col("source").cast("string")).schema[0].dataType),
-        StructField("blocks", LongType()), StructField("places", ArrayType(LongType())), StructField("passes", LongType()),
-    ])
-    table = F.broadcast(docs.sparkSession.createDataFrame(plan, schema))  # at most MAX_SOURCES rows
+    spark = docs.sparkSession
     rows = docs.select(
         F.struct("*").alias("row"), F.col("source").cast("string").alias("from_source"),
+        F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)).cast("long").alias("size"),
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(_HASHES)).alias("hash"),
     )
-    number = F.col("pass") * F.col("blocks") + F.floor(F.col("hash") * F.col("blocks") / _HASHES)
-    per_period = F.size("places")
-    place = F.floor(number / per_period) * period + F.get("places", F.pmod(number, per_period).cast("int"))
+    totals = _sources(rows)
+    shares = _shares(totals, weights, temperature)
+    bytes_of = [max(r.bytes, 1) for r in totals]
+    # Bytes of the whole mix when the source that lasts longest has come once.
+    length = max((b / w for b, w in zip(bytes_of, shares)), default=1)
+    block = block_bytes or _block_bytes([w * length for w in shares] if repeat else bytes_of or [1])
+    once = [-(-b // block) for b in bytes_of]
+    blocks = once
+    if repeat:
+        slots = min(max((n / w for n, w in zip(once, shares)), default=0), max(length / block, MAX_BLOCKS))
+        blocks = [max(n, math.ceil(slots * w)) for n, w in zip(once, shares)]
+    places = _block_places(shares, blocks)
+    # The mix ends in the block with which the last source has come once.
+    end = max((int(own[n - 1]) for n, own in zip(once, places)), default=0)
+    # Repeating a source without text brings no bytes.
+    passes = [-(-n * block // b) if repeat and r.bytes else 1 for n, b, r in zip(blocks, bytes_of, totals)]
+
+    first_cell, first_block = (np.cumsum([0, *n])[:-1].tolist() for n in (once, blocks))
+    table = F.broadcast(spark.createDataFrame(
+        list(zip([r.from_source for r in totals], bytes_of, once, blocks, passes, first_cell, first_block)),
+        "of string, bytes long, cells long, blocks long, passes long, first_cell long, first_block long",
+    ))  # at most MAX_SOURCES rows
+    rows = rows.join(table, F.col("from_source").eqNullSafe(F.col("of")))
+    # A source's hashes are cut into as many cells as it has blocks. The bytes before a
+    # document are those of the cells before its own, and its part of its own cell.
+    in_cells = F.col("hash") * F.col("cells") / _HASHES
+    rows = rows.withColumn("cell", F.col("first_cell") + F.floor(in_cells)).withColumn("part", in_cells - F.floor(in_cells))
+    found = rows.groupBy("cell").agg(F.sum("size").alias("n")).toArrow()
+    filled = np.zeros(sum(once), np.int64)
+    filled[found["cell"].to_numpy()] = found["n"].to_numpy()
+    before = np.cumsum(filled) - filled
+    before -= np.repeat(before[first_cell], once)
+    cells = spark.createDataFrame(pa.table({"cell": np.arange(len(filled)), "before": before, "filled": filled}))
+    slots = spark.createDataFrame(pa.table({
+        "block": np.arange(sum(blocks)), "place": np.concatenate([np.zeros(0, np.int64), *places]),
+    }))
+    at = F.least(F.col("before") + F.floor(F.col("part") * F.col("filled")), F.col("bytes") - 1)
     return (
-        rows.join(table, F.col("from_source").eqNullSafe(F.col("of")))
+        rows.join(F.broadcast(cells), "cell").withColumn("at", at)
         .withColumn("pass", F.explode(F.sequence(F.lit(0).cast("long"), F.col("passes") - 1)))
-        .select("row", place.cast("long").alias("place"), "pass", "hash")
+        .withColumn("number", F.expr(f"(pass * bytes + at) div {block}"))
+        .where(F.col("number") < F.col("blocks"))
+        .withColumn("block", F.col("first_block") + F.col("number"))
+        .join(F.broadcast(slots), "block")
         .where((F.col("place") < end) | (F.col("pass") == 0))
+        .select("row", "place", "pass", "hash")
     )
 
 
 def in_mixed_order(docs: DataFrame, **options) -> DataFrame:
     """``docs`` sorted into the mix: partitions, and so files, hold consecutive stretches of it."""
-    return (
-        mix_sources(docs, **options).repartitionByRange("place", "hash").sortWithinPartitions("place", "hash", "pass").select("row.*")
-    )
+    order = ["place", "pass", "hash"]
+    return mix_sources(docs, **options).repartitionByRange(*order).sortWithinPartitions(*order).select("row.*")

@@ -52,6 +52,23 @@ def test_repeating_keeps_the_weights_to_the_end(spark):
     assert max(r["pass"] for r in got if r.source == "big") == 0
 
 
+def test_small_sources_are_interleaved(spark):
+    rows = [(i, f"{i:06} " * 40, f"s{i % 4 if i % 8 else 4}", None, 1) for i in range(4000)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    got = mixing.in_mixed_order(docs).collect()
+    share = Counter(r[2] for r in rows)
+    for at in range(0, 4000, 400):
+        part = Counter(r.source for r in got[at : at + 400])
+        assert all(abs(part[s] - n / 10) < 20 for s, n in share.items()), part
+
+
+def test_a_tiny_source_repeats_up_to_its_weight(spark):
+    rows = [(i, "x" * 1000, "tiny" if i < 5 else "big", None, 1) for i in range(4005)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    got = Counter(r.source for r in mixing.mix_sources(docs, {"tiny": 0.2, "big": 0.8}, repeat=True).select("row.source").collect())
+    assert got["big"] == 4000 and abs(got["tiny"] - 1000) < 30
+
+
 def test_odd_input(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert mixing.in_mixed_order(none).collect() == []
