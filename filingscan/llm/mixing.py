@@ -3,21 +3,20 @@
 Each source is cut into blocks of about equal size. Pfair scheduling gives the
 k-th block of a source with weight w the window from k / w to (k + 1) / w, and the
 earliest deadline goes first. At no point is a source a whole block ahead of or
-behind its weight. The schedule repeats after a fixed number of slots. A document's
-block follows from the bytes of its source that come before it in the order of hashes.
+behind its weight, however long the schedule is. A document's block follows from the
+bytes of its source that come before it in the order of hashes.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-# Slots of one period: weights are kept to this precision.
-PERIOD = 1000
 MAX_SOURCES = 10_000
 # Blocks are at most this large, and smaller if a source would have fewer than
 # LEAST_BLOCKS; only beyond MAX_BLOCKS in all do they grow.
@@ -27,40 +26,30 @@ MAX_BLOCKS = 1 << 18
 _HASHES = 1 << 40
 
 
-def slots_by_weight(weights: list[float], period: int = PERIOD) -> list[int]:
-    """Slots of each source in a period, at least one each, in proportion to the weights."""
-    period = max(period, 10 * len(weights))
-    exact = [w / sum(weights) * period for w in weights]
-    slots = [max(1, math.floor(x)) for x in exact]
-    for i in sorted(range(len(exact)), key=lambda i: math.floor(exact[i]) - exact[i])[: max(0, period - sum(slots))]:
-        slots[i] += 1
-    return slots
-
-
-def pfair_schedule(slots: list[int]) -> list[list[int]]:
-    """For each source the places of its blocks in a period of ``sum(slots)`` places."""
-    period = sum(slots)
-    waiting = sorted((k * period // n, -(-(k + 1) * period // n), s) for s, n in enumerate(slots) for k in range(n))
-    places: list[list[int]] = [[] for _ in slots]
+def pfair_schedule(weights: list[float], blocks: list[int]) -> list[np.ndarray]:
+    """For each source the places of its blocks; windows follow from the exact weights."""
+    exact = [Fraction(w) for w in weights]
+    apart = [(sum(exact) / w).as_integer_ratio() for w in exact]  # places from one block to the next
+    places = [np.zeros(n, np.int64) for n in blocks]
+    done = [0] * len(blocks)
+    waiting = [(0, s) for s, n in enumerate(blocks) if n]
     ready: list[tuple[int, int]] = []
-    at = 0
-    for place in range(period):
-        while at < len(waiting) and waiting[at][0] <= place:
-            _, deadline, source = waiting[at]
-            heapq.heappush(ready, (deadline, source))
-            at += 1
-        places[heapq.heappop(ready)[1]].append(place)
+    place = 0
+    while waiting or ready:
+        if not ready:
+            place = max(place, waiting[0][0])
+        while waiting and waiting[0][0] <= place:
+            _, s = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(done[s] + 1) * apart[s][0] // apart[s][1]), s))
+        _, s = heapq.heappop(ready)
+        places[s][done[s]] = place
+        done[s] += 1
+        place += 1
+        if done[s] < blocks[s]:
+            heapq.heappush(waiting, (done[s] * apart[s][0] // apart[s][1], s))
     return places
 
 
-def _block_places(weights: list[float], blocks: list[int]) -> list[np.ndarray]:
-    """For each source the places of its first blocks; the schedule repeats after a period."""
-    slots = slots_by_weight(weights) if weights else []
-    period = sum(slots)
-    numbers = [np.arange(n) for n in blocks]
-    return [k // n * period + np.array(own)[k % n] for k, n, own in zip(numbers, slots, pfair_schedule(slots))]
-
-
 def _block_bytes(amounts: list[float]) -> int:
     """Size of a block for sources that bring these bytes: the smallest one still has many blocks."""
     return max(1, math.ceil(max(min(BLOCK_BYTES, min(amounts) / LEAST_BLOCKS), sum(amounts) / MAX_BLOCKS)))
@@ -120,7 +109,7 @@ def mix_sources(
     if repeat:
         slots = min(max((n / w for n, w in zip(once, shares)), default=0), max(length / block, MAX_BLOCKS))
         blocks = [max(n, math.ceil(slots * w)) for n, w in zip(once, shares)]
-    places = _block_places(shares, blocks)
+    places = pfair_schedule(shares, blocks)
     # The mix ends in the block with which the last source has come once.
     end = max((int(own[n - 1]) for n, own in zip(once, places)), default=0)
     # Repeating a source without text brings no bytes.

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from filingscan.llm import mixing
@@ -14,16 +16,16 @@ SCHEMA = "doc_id long, text string, source string, place string, n_chars int"
 
 def test_no_source_is_a_block_ahead_or_behind():
     chance = random.Random(2)
-    for _ in range(40):
-        slots = mixing.slots_by_weight([chance.random() ** 3 + 1e-4 for _ in range(chance.randrange(1, 12))], 200)
-        period = sum(slots)
-        places = mixing.pfair_schedule(slots)
-        assert sorted(p for own in places for p in own) == list(range(period))
-        for n, own in zip(slots, places):
-            done = 0
-            for at in range(period + 1):
-                assert abs(done - at * n / period) < 1
-                done += at in own
+    cases = [[chance.random() ** 3 + 1e-4 for _ in range(chance.randrange(1, 12))] for _ in range(40)]
+    for weights in [*cases, [0.0001, 0.3335, 0.6664]]:
+        shares = [w / sum(weights) for w in weights]
+        length = 20_000
+        places = mixing.pfair_schedule(weights, [math.ceil(length * w) + 1 for w in shares])
+        every = np.sort(np.concatenate(places))
+        assert (every[:length] == np.arange(length)).all() and len(set(every)) == len(every)
+        for share, own in zip(shares, places):
+            done = np.searchsorted(own, np.arange(length + 1))
+            assert np.abs(done - np.arange(length + 1) * share).max() < 1 + 1e-9
 
 
 def made_documents():
