@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..session import run_folder
-from . import grid_join, licenses, mixing, packing, quality, repeats, simhash, token_files, toxicity
+from . import filter_audit, grid_join, languages, licenses, mixing, packing, quality, repeats, simhash, token_files, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +69,18 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.coalesce(fold == 1, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"),
     )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict the language of every document; a fifth of the ids is held out from learning."""
+    docs = table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = languages.learn_languages(docs.where(~held_out))
+    return languages.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source, step by step in each of their 120 orders."""
+    return filter_audit.audit_filters(
+        filter_audit.count_failures(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    )
