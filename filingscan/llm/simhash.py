@@ -1,12 +1,12 @@
-"""Near-duplicate documents by SimHash fingerprints and multi-index hashing.
-
-A fingerprint is linked with every other one at a small Hamming distance. Each
-distinct fingerprint looks itself up under all values in a small Hamming ball,
-one segment of bits varied and the others left as they are. Two fingerprints
-within the allowed distance always meet under the value halfway between them, and
-no value is shared by more fingerprints than its own ball has members. Large
-groups of near copies therefore cost no more than single documents, and the whole
-distance is verified for every match.
+"""Near-duplicate documents by SimHash fingerprints that meet halfway.
+
+A fingerprint is linked with every other one at a small Hamming distance. Each distinct
+fingerprint looks up all values within half of that distance, over all of its bits. Two
+fingerprints within the allowed distance always meet at the value halfway between them,
+and their whole distance is then verified. An index of one table per segment of bits
+would find the same links, but near copies share their segments, so a large group of
+them would be compared in all its pairs. Here no value is looked up by more fingerprints
+than its own surroundings have members, however large a group is.
 """
 
 from __future__ import annotations
@@ -115,6 +115,7 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: i
     can be told to hold on to them.
     """
     groups = near_duplicates(docs, shingle_words, max_bits)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    named = docs.where("doc_id is not null").join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id is null"))
+    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
+    # Joined on the column's name, so that no other column of docs can clash.
+    named = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return named.select(docs.columns).unionByName(docs.where("doc_id is null"))
