@@ -52,11 +52,19 @@ def decimal_digit_map() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
+def bare_value(value: Column) -> Column:
+    """A value without its unit, commas and dollar signs, trimmed (steps 2 and 3)."""
+    return ws_trim(F.translate(F.regexp_replace(ws_trim(value), UNIT_TAIL, ""), ",$", ""))
+
+
+def has_no_key(value: Column) -> Column:
+    """Whether a value is null or stands for none (step 1)."""
+    return value.isNull() | F.lower(ws_trim(value)).isin("", "none", "null")
+
+
 def value_parts(value: Column) -> tuple[Column, Column, Column]:
     """``(kind, key_num, key_text)`` of a value; kind is 'number', 'text' or null."""
-    trimmed = ws_trim(value)
-    blank = value.isNull() | F.lower(trimmed).isin("", "none", "null")
-    rest = ws_trim(F.translate(F.regexp_replace(trimmed, UNIT_TAIL, ""), ",$", ""))
+    blank, rest = has_no_key(value), bare_value(value)
     src, dst = decimal_digit_map()
     ascii_rest = F.translate(rest, src, dst)
     plain = F.regexp_replace(ascii_rest, "_", "")

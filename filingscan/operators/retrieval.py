@@ -34,6 +34,7 @@ from ..functions.vectors import (
     runs_dot,
     runs_norm2,
 )
+from ..session import small_side
 
 # Refuse spec tables larger than this; variables are configuration, not data.
 MAX_VARIABLES = 10_000
@@ -144,6 +145,32 @@ class VariableSet:
         return F.array(*items)
 
 
+# Variables that a filing's row holds at a time when they come from a table.
+VARIABLE_BLOCK = 1000
+
+
+def each_with_variables(filings: DataFrame, variables: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Every filing with the variables to look for in it, as an array of structs ``variables``.
+
+    With ``keys``, a filing gets the rows of ``variables`` that share them. Without, it
+    gets all of them, in one row for each block of ``VARIABLE_BLOCK``, so that the table
+    can have any size. Filings without variables give no row.
+    """
+    rows = variables.select(*keys, F.struct(*[c for c in variables.columns if c not in keys]).alias("v"))
+    if keys:
+        return filings.join(rows.groupBy(*keys).agg(F.collect_list("v").alias("variables")), list(keys))
+    block = F.floor(F.monotonically_increasing_id() / VARIABLE_BLOCK)
+    blocks = rows.withColumn("block", block).groupBy("block").agg(F.collect_list("v").alias("variables")).select("variables")
+    return filings.crossJoin(small_side(blocks))
+
+
+def with_vectors(variables: DataFrame, buckets: int = HASH_BUCKETS) -> DataFrame:
+    """Variables with the stand-in vector of their query and its squared norm, as ``variable_pools`` needs them."""
+    vector = hashed_vector(F.coalesce(F.col("query"), F.lit("")), buckets)
+    others = [c for c in variables.columns if c not in ("query", "kind")]
+    return variables.select(*others, vector.alias("qvec")).withColumn("qnorm2", norm2(F.col("qvec")))
+
+
 def _in_scope(v: Column, c: Column) -> Column:
     sections = v["sections"]
     has_scope = sections.isNotNull() & (F.size(sections) > 0)
@@ -158,12 +185,15 @@ def _has_keyword(v: Column, ltext: Column) -> Column:
 
 def variable_pools(
     chunk_arrays: DataFrame,
-    variables: VariableSet,
+    variables: VariableSet | None,
     keys: Sequence[str] = ("source_pos",),
     keep_empty: bool = False,
 ) -> DataFrame:
     """Candidate pools of every filing and variable, decided inside each filing row.
 
+    The variables are those of the set or, without one, those of the row's own array
+    ``variables``, as ``each_with_variables`` adds it to rows of ``with_vectors``.
+
     Input: ``keys`` and ``chunks`` as ``filing_chunk_array`` gives them. Output,
     one row per filing and variable: ``variable``, ``scoped`` (the section scope
     held), ``tier`` (2 if scoped, plus 1 if the kept chunks have a keyword),
@@ -175,7 +205,8 @@ def variable_pools(
     then the keyword fallback keep exactly the chunks whose flag is the pool's
     maximum. Filings without chunks have no pools, or empty ones with ``keep_empty``.
     """
-    spec_array = variables.literal()
+    spec_array = F.col("variables") if variables is None else variables.literal()
+    own = ["variables"] if variables is None else []
 
     def per_variable(chunks: Column, ltexts: Column):
         def body(v: Column) -> Column:
@@ -227,7 +258,7 @@ def variable_pools(
 
     lowered = F.transform(F.col("chunks"), lambda c: F.lower(c["text"]))
     bound = chunk_arrays.select(
-        *keys, "chunks", lowered.alias("_ltexts"), chunk_vector_parts(F.col("chunks")).alias("vecs")
+        *keys, *own, "chunks", lowered.alias("_ltexts"), chunk_vector_parts(F.col("chunks")).alias("vecs")
     )
     pools = F.transform(spec_array, per_variable(F.col("chunks"), F.col("_ltexts")))
     # Outer forms, here and below, spare a test for empty arrays that would build them twice.
@@ -275,7 +306,7 @@ def ranked_pools(scored: DataFrame, k: int = TOP_K) -> DataFrame:
 
 def retrieve(
     chunk_arrays: DataFrame,
-    variables: VariableSet,
+    variables: VariableSet | None,
     k: int = TOP_K,
     keys: Sequence[str] = ("source_pos",),
 ) -> DataFrame:
@@ -429,7 +460,6 @@ def retrieve_with_provider(
     pool keeps the same order as ``retrieve`` (score, then section position,
     then chunk index, all descending), limited before the shuffle.
     """
-    from ..session import small_side
     from .extraction import embed_texts
 
     check_k(k)

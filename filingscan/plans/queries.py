@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..operators import evaluation, extraction, ingest, jobs, profile, requests as req_ops, retrieval, text, vectors
+from ..operators import (
+    changes, evaluation, extraction, ingest, jobs, labelling, profile, requests as req_ops, retrieval, text, vectors, verification,
+)
 from ..providers import HashedWordEmbedder, PatternExtractor
 from ..session import run_folder, spread
 from ..sources.tables import Tables, scan_corpus as scan_corpus_files
@@ -272,6 +274,21 @@ def ground_truth_audit(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.ground_truth_audit(t.ground_truth(), t.ticker_directory(), t.filings(), t.variable_specs())
 
 
+def draft_ground_truth(spark: SparkSession, folder: str) -> DataFrame:
+    """A label sheet for requested filings without labels, with figures found behind the keywords."""
+    t = Tables(spark, folder)
+    sheet = run_folder(spark, "draft_ground_truth") + "/sheet"
+    return labelling.draft_ground_truth(
+        t.requests(), t.ticker_directory(), _corpus(spark, folder), t.variable_specs(), t.ground_truth(), sheet
+    )
+
+
+def suggest_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The two-word phrases most typical of chunks that state each variable's labelled values."""
+    t = Tables(spark, folder)
+    return labelling.suggest_keywords(t.ground_truth(), t.ticker_directory(), t.filings())
+
+
 def evidence_recall(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each label's value text appears in the evidence retrieved for it."""
     t = Tables(spark, folder)
@@ -320,6 +337,12 @@ def fact_disagreement(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.fact_disagreement(Tables(spark, folder).model_replies())
 
 
+def verify_extractions(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the filings really state each extracted value and the quotes given for them."""
+    t = Tables(spark, folder)
+    return verification.verify_extractions(t.model_replies(), t.ticker_directory(), t.filings())
+
+
 def segment_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Segment names each company reports year over year, with gaps."""
     return evaluation.segment_trends(extracted_facts(spark, folder))
@@ -564,3 +587,8 @@ def reply_latency(spark: SparkSession, folder: str) -> DataFrame:
 def filing_changes(spark: SparkSession, folder: str) -> DataFrame:
     """How each re-submitted report's target sections differ from the first row."""
     return jobs.filing_changes(Tables(spark, folder).filings())
+
+
+def yearly_text_change(spark: SparkSession, folder: str) -> DataFrame:
+    """How similar each section of a company's report is to that of its report before."""
+    return changes.yearly_text_change(Tables(spark, folder).filings())

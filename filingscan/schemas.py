@@ -154,4 +154,8 @@ PARSED_REPLY = _struct(
     ("used_fallback", BooleanType()),
 )
 
+# A figure found for a variable, and the sheet of them that people check.
+LABEL_CANDIDATE = _struct(("variable", StringType()), ("value", StringType()), ("n_mentions", LongType()), ("quote", StringType()))
+LABEL_SHEET = StructType([*GROUND_TRUTH.fields[:2], *LABEL_CANDIDATE.fields])
+
 VECTOR = ArrayType(DoubleType())
