@@ -96,7 +96,7 @@ def count_vector(buckets_col: Column, buckets: int = HASH_BUCKETS) -> Column:
 
 def hashed_vector(text_col: Column, buckets: int = HASH_BUCKETS) -> Column:
     """Stand-in embedding of any text as a dense ``array<double>``."""
-    return count_vector(bucket_list(text_words(text_col), buckets), buckets)
+    return let(bucket_list(text_words(text_col), buckets), lambda found: count_vector(found, buckets))
 
 
 def norm2(vec: Column) -> Column:

@@ -25,8 +25,11 @@ REPLY_KEY = ["company", "year", "variable"]
 # --- replies ---------------------------------------------------------------
 
 
-def parse_extractions(replies: DataFrame, keep_flags: bool = False) -> DataFrame:
-    """Parse every logged reply into values, context and error; never fails the job."""
+def parse_extractions(replies: DataFrame, keep_flags: bool = False, also: Sequence[str] = ()) -> DataFrame:
+    """Parse every logged reply into values, context and error; never fails the job.
+
+    Columns named in ``also`` are kept.
+    """
     p = parsed_reply(F.col("raw_response"), F.col("error"))
     out = replies.withColumn("_p", p)
     cols = [
@@ -38,7 +41,7 @@ def parse_extractions(replies: DataFrame, keep_flags: bool = False) -> DataFrame
             "model", "raw_response", "received_at",
             F.col("_p.has_values_key").alias("has_values_key"), F.col("_p.used_fallback").alias("used_fallback"),
         ]
-    return out.select(*cols)
+    return out.select(*cols, *also)
 
 
 def latest_replies(replies: DataFrame) -> DataFrame:

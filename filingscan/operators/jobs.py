@@ -24,12 +24,14 @@ from ..config import (
 from ..functions.keys import company_key
 from ..functions.text import let, word_count, ws_trim
 from ..functions.text import chunk_counts as chunk_count_expr
-from ..schemas import CHUNKS, EXTRACTED
+from ..schemas import ASKED_REPLIES, CHUNK_ARRAYS, CHUNKS
 from ..session import require_rows, rows_at, small_side
-from . import evaluation, extraction, ingest, retrieval, text
+from . import evaluation, extraction, ingest, ledger, retrieval, text
 
 FILING_KEYS = ("company", "year", "source_pos")
 K = ["company", "year"]
+# Model calls after which their replies are kept for good.
+CALLS_AT_ONCE = 10_000
 
 
 # --- labels ------------------------------------------------------------------
@@ -291,18 +293,16 @@ def request_status(
 
 
 def chunk_contexts(
-    chunks: DataFrame, specs: DataFrame, k: int = TOP_K, embedder=None, vectors_path: str | None = None
+    chunks: DataFrame, k: int = TOP_K, embedder=None, vectors_path: str | None = None, embedding_model: str = "default"
 ) -> DataFrame:
     """The assembled context of every filing and variable, empty where a filing has no chunks.
 
-    ``chunks`` are chunk arrays keyed by ``FILING_KEYS``. Without ``embedder`` the
-    stand-in vectors are computed inside each filing row. With one, pooled chunks
-    are embedded by the provider (vectors kept under ``vectors_path``) and the k
-    best per pool are gathered into contexts.
+    ``chunks`` are chunk arrays keyed by ``FILING_KEYS``, with the ``variables`` to look for.
+    Without ``embedder`` the stand-in vectors are computed inside each filing row. With one,
+    pooled chunks are embedded by the provider, whose vectors are stored under ``vectors_path``.
     """
-    variables = retrieval.VariableSet.from_specs(specs)
-    pools = retrieval.variable_pools(chunks, variables, keys=FILING_KEYS, keep_empty=True)
     if embedder is None:
+        pools = retrieval.variable_pools(chunks, None, keys=FILING_KEYS, keep_empty=True)
         ranked = retrieval.ranked_pools(retrieval.scored_pools(pools), k)
         ctx = extraction.context_from_ranked(F.col("ranked"), F.col("chunks"))
         return ranked.select(*FILING_KEYS, "variable", ctx.alias("c")).select(
@@ -310,18 +310,40 @@ def chunk_contexts(
         )
     if vectors_path is None:
         raise ValueError("provider embeddings need a path to keep the vectors")
-    hits = retrieval.retrieve_with_provider(chunks, specs, embedder, vectors_path, k, keys=FILING_KEYS)
+    hits = retrieval.retrieve_with_provider(chunks, None, embedder, vectors_path, k, FILING_KEYS, embedding_model)
     contexts = extraction.assemble_context(hits, keys=FILING_KEYS)
-    return pools.select(*FILING_KEYS, "variable").join(contexts, [*FILING_KEYS, "variable"], "left").select(
+    every = chunks.select(*FILING_KEYS, F.explode("variables.variable").alias("variable"))
+    return every.join(contexts, [*FILING_KEYS, "variable"], "left").select(
         *FILING_KEYS, "variable", "context",
         F.coalesce("n_hits", F.lit(0)).alias("n_hits"), F.coalesce("n_words", F.lit(0)).cast("long").alias("n_words"),
     )
 
 
-def served_keys(spark: SparkSession, work_path: str) -> DataFrame | None:
-    """Keys and run of the filings extracted under ``work_path`` so far; None before the first."""
-    stored = ingest.read_or_none(spark, f"{work_path}/extracted", EXTRACTED)
-    return None if stored is None else stored.select(*K, "run").distinct()
+def stored_chunks(
+    requests: DataFrame, directory: DataFrame, corpus: DataFrame, work_path: str, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP
+) -> DataFrame:
+    """Chunk arrays of the requested filings, keyed by ``FILING_KEYS``; each filing is cached and cut once.
+
+    Filings go through the cache (``work_path/cache``). Those that ``work_path/chunks``
+    lacks, for this size and overlap, are chunked and added to it.
+    """
+    spark = requests.sparkSession
+    cache = ingest.cache_filings(requests, directory, corpus, f"{work_path}/cache", f"{work_path}/rejects")
+    wanted = cache.select(*K, "source_pos").join(ingest.request_keys(requests), K, "left_semi")
+    first = small_side(wanted.groupBy(*K).agg(F.min("source_pos").alias("source_pos")))
+    path = f"{work_path}/chunks/size={size}/overlap={overlap}"
+    stored = ingest.read_or_none(spark, path, CHUNK_ARRAYS)
+    fresh = first if stored is None else small_side(first.join(stored.select(*FILING_KEYS), [*FILING_KEYS], "left_anti"))
+    filings = cache.join(fresh, [*FILING_KEYS], "left_semi")
+    text.filing_chunk_array(filings, size, overlap, keys=FILING_KEYS).write.mode("append").parquet(path)
+    # Two runs at the same time may both have cut a filing; their chunks are the same.
+    return spark.read.schema(CHUNK_ARRAYS).parquet(path).join(first, [*FILING_KEYS], "left_semi")
+
+
+def asked_replies(spark: SparkSession, work_path: str) -> DataFrame:
+    """All replies received under ``work_path`` so far, with the settings that they were asked with."""
+    stored = ingest.read_or_none(spark, f"{work_path}/replies", ASKED_REPLIES)
+    return spark.createDataFrame([], ASKED_REPLIES) if stored is None else stored
 
 
 def extract_requested(
@@ -329,42 +351,55 @@ def extract_requested(
     directory: DataFrame,
     corpus: DataFrame,
     specs: DataFrame,
+    labels: DataFrame,
     provider,
     work_path: str,
-    run: str,
+    model: str = "default",
     k: int = TOP_K,
     filing_type: str = FILING_TYPE,
     embedder=None,
     size: int = CHUNK_SIZE,
     overlap: int = CHUNK_OVERLAP,
+    calls_at_once: int = CALLS_AT_ONCE,
 ) -> DataFrame:
-    """Extract every variable from the requested filings that no other run has served yet.
-
-    Filings go through the cache (``work_path/cache``). The run's chunks, vectors,
-    contexts, model replies and extractions are each written, under the run's name,
-    before the next step reads them, so nothing is embedded or asked twice.
-    Returns the run's extractions; repeating a run replaces its tables.
+    """Ask ``model`` for every variable of the requested filings that it hasn't answered yet.
+
+    The ledger of replies under ``work_path`` decides what is open: variables never asked
+    for with their present query, sections and keywords, and those whose last call failed.
+    Nothing else is searched, embedded or asked. Replies are added to the ledger after
+    every ``calls_at_once`` calls, so a run that is stopped keeps all but the last of them.
+    Returns the extractions of all requested filings: company, year, variable, values,
+    context and error, without values where a filing has no chunks.
     """
     spark = requests.sparkSession
-    at = lambda name: f"{work_path}/{name}/run={run}"
-
-    def kept(df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("overwrite").parquet(at(name))
-        return spark.read.schema(df.schema).parquet(at(name))
-
-    cache = ingest.cache_filings(requests, directory, corpus, f"{work_path}/cache", f"{work_path}/rejects")
-    fresh = ingest.request_keys(requests)
-    served = served_keys(spark, work_path)
-    if served is not None:
-        fresh = fresh.join(served.where(F.col("run") != run), K, "left_anti")
-    wanted = cache.select(*K, "source_pos").join(fresh, K, "left_semi")
-    first = wanted.groupBy(*K).agg(F.min("source_pos").alias("source_pos"))
-    filings = cache.join(small_side(first), [*K, "source_pos"], "left_semi")
-    chunks = kept(text.filing_chunk_array(filings, size, overlap, keys=FILING_KEYS), "chunks")
-    contexts = kept(chunk_contexts(chunks, specs, k, embedder, at("vectors")), "contexts")
-    prompts = extraction.render_prompts(contexts.where(F.col("n_hits") > 0), filing_type, keys=FILING_KEYS)
-    replies = kept(extraction.call_extractor(prompts, provider, keys=FILING_KEYS), "replies")
-    return kept(extraction.extract_all(contexts, replies, keys=FILING_KEYS), "extracted")
+    chunks = stored_chunks(requests, directory, corpus, work_path, size, overlap)
+    wanted = ledger.wanted_variables(chunks, specs, labels)
+    models = spark.createDataFrame([(model,)], "model string")
+    state = ledger.extraction_ledger(wanted, models, asked_replies(spark, work_path))
+    pending = state.where(F.col("state") != ledger.ANSWERED).select(*K, "variable", "query", "sections", "keywords", "settings")
+    run = f"{work_path}/runs/{uuid.uuid4().hex}"
+    pending.write.parquet(f"{run}/pending")
+    pending = spark.read.parquet(f"{run}/pending")
+    searched = retrieval.each_with_variables(
+        chunks.where(F.size("chunks") > 0), retrieval.with_vectors(pending.drop("settings")), K
+    )
+    chunk_contexts(searched, k, embedder, f"{work_path}/vectors").write.parquet(f"{run}/contexts")
+    contexts = spark.read.parquet(f"{run}/contexts").join(pending.select(*K, "variable", "settings"), [*K, "variable"])
+    n_calls = contexts.count()
+    parts = -(-n_calls // calls_at_once)
+    prompts = extraction.render_prompts(contexts, filing_type, keys=(*K, "settings"))
+    for part in range(parts):
+        now = prompts.where(F.pmod(F.xxhash64(*K, "variable"), F.lit(parts)) == part)
+        calls = extraction.call_extractor(now, provider, keys=(*K, "settings"))
+        calls.select(
+            F.monotonically_increasing_id().alias("reply_id"), *K, "variable", F.lit(model).alias("model"),
+            "raw_response", "error", F.current_timestamp().alias("received_at"), "settings",
+        ).write.mode("append").parquet(f"{work_path}/replies")
+    own = asked_replies(spark, work_path).where(F.col("model") == model).join(wanted.select(*K, "variable", "settings"), [*K, "variable", "settings"], "left_semi")
+    counted = extraction.counted_replies(own).select(*K, "variable", "values", "context", "error")
+    return wanted.select(*K, "variable").join(counted, [*K, "variable"], "left").withColumn(
+        "values", F.coalesce("values", F.array().cast("array<string>"))
+    )
 
 
 def extract_and_score(
@@ -375,26 +410,18 @@ def extract_and_score(
     labels: DataFrame,
     provider,
     work_path: str,
-    k: int = TOP_K,
-    filing_type: str = FILING_TYPE,
-    embedder=None,
-    size: int = CHUNK_SIZE,
-    overlap: int = CHUNK_OVERLAP,
+    **options,
 ) -> DataFrame:
     """Cache, chunk, embed, retrieve, extract with a model and score every requested filing.
 
-    ``embedder`` (optional) is an embedding provider for retrieval; without it
-    the stand-in vectors are used. Labels are checked before any model call. Only
-    filings that earlier runs on the same ``work_path`` haven't served are chunked,
-    embedded and asked about (see ``extract_requested``). Results go to
+    Labels are checked before any model call. A run on a ``work_path`` that earlier runs
+    used asks only for what is still open (see ``extract_requested``, which also takes the
+    ``options``), so running again after an outage fills the gaps. Results go to
     ``work_path/results`` (CSV) and accuracy to ``work_path/accuracy``.
     """
     spark = requests.sparkSession
     wanted = load_ground_truth(labels, requests)
-    extract_requested(
-        requests, directory, corpus, specs, provider, work_path, uuid.uuid4().hex, k, filing_type, embedder, size, overlap
-    )
-    extracted = spark.read.schema(EXTRACTED).parquet(f"{work_path}/extracted")
+    extracted = extract_requested(requests, directory, corpus, specs, labels, provider, work_path, **options)
     results = evaluation.results_from_counted(wanted, extracted.select("company", "year", "variable", "values"))
     results.write.mode("overwrite").parquet(f"{work_path}/results_table")
     table = spark.read.parquet(f"{work_path}/results_table")

@@ -34,7 +34,7 @@ from ..functions.vectors import (
     runs_dot,
     runs_norm2,
 )
-from ..session import small_side
+from ..session import run_folder, small_side
 
 # Refuse spec tables larger than this; variables are configuration, not data.
 MAX_VARIABLES = 10_000
@@ -120,7 +120,7 @@ class VariableSet:
         )
 
     def literal(self) -> Column:
-        """The variables as ``array<struct<variable, sections, keywords, qvec, qnorm2>>``."""
+        """The variables as ``array<struct<variable, query, sections, keywords, qvec, qnorm2>>``."""
 
         def str_array(values):
             if values is None:
@@ -130,6 +130,7 @@ class VariableSet:
         items = [
             F.struct(
                 F.lit(v.variable).alias("variable"),
+                F.lit(v.query).cast("string").alias("query"),
                 str_array(v.sections).alias("sections"),
                 str_array(v.keywords).alias("keywords"),
                 F.array(*[F.lit(x) for x in v.query_vector]).cast(ArrayType(DoubleType())).alias("qvec"),
@@ -139,7 +140,7 @@ class VariableSet:
         ]
         if not items:
             return F.array().cast(
-                "array<struct<variable:string,sections:array<string>,keywords:array<string>,"
+                "array<struct<variable:string,query:string,sections:array<string>,keywords:array<string>,"
                 "qvec:array<double>,qnorm2:double>>"
             )
         return F.array(*items)
@@ -147,6 +148,8 @@ class VariableSet:
 
 # Variables that a filing's row holds at a time when they come from a table.
 VARIABLE_BLOCK = 1000
+# Filings whose own lists of variables are broadcast; each may take some kilobytes.
+MAX_BROADCAST_LISTS = 10_000
 
 
 def each_with_variables(filings: DataFrame, variables: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -158,7 +161,8 @@ def each_with_variables(filings: DataFrame, variables: DataFrame, keys: Sequence
     """
     rows = variables.select(*keys, F.struct(*[c for c in variables.columns if c not in keys]).alias("v"))
     if keys:
-        return filings.join(rows.groupBy(*keys).agg(F.collect_list("v").alias("variables")), list(keys))
+        own = rows.groupBy(*keys).agg(F.collect_list("v").alias("variables"))
+        return filings.join(small_side(own, MAX_BROADCAST_LISTS), list(keys))
     block = F.floor(F.monotonically_increasing_id() / VARIABLE_BLOCK)
     blocks = rows.withColumn("block", block).groupBy("block").agg(F.collect_list("v").alias("variables")).select("variables")
     return filings.crossJoin(small_side(blocks))
@@ -167,8 +171,7 @@ def each_with_variables(filings: DataFrame, variables: DataFrame, keys: Sequence
 def with_vectors(variables: DataFrame, buckets: int = HASH_BUCKETS) -> DataFrame:
     """Variables with the stand-in vector of their query and its squared norm, as ``variable_pools`` needs them."""
     vector = hashed_vector(F.coalesce(F.col("query"), F.lit("")), buckets)
-    others = [c for c in variables.columns if c not in ("query", "kind")]
-    return variables.select(*others, vector.alias("qvec")).withColumn("qnorm2", norm2(F.col("qvec")))
+    return variables.select(*(c for c in variables.columns if c != "kind"), vector.alias("qvec")).withColumn("qnorm2", norm2(F.col("qvec")))
 
 
 def _in_scope(v: Column, c: Column) -> Column:
@@ -242,6 +245,7 @@ def variable_pools(
                     pool = F.filter(c["sp"], lambda f: f["k"] == c["kw"])
                     return F.struct(
                         v["variable"].alias("variable"),
+                        v["query"].alias("query"),
                         (c["scoped"] == 1).alias("scoped"),
                         (c["scoped"] * 2 + c["kw"]).alias("tier"),
                         F.transform(c["sp"], lambda f: f["i"]).alias("scope_idx"),
@@ -444,62 +448,46 @@ def keyword_hits(chunks: DataFrame, specs: DataFrame) -> DataFrame:
 
 def retrieve_with_provider(
     chunk_arrays: DataFrame,
-    specs: DataFrame,
+    specs: DataFrame | None,
     provider,
     work_path: str,
     k: int = TOP_K,
     keys: Sequence[str] = ("source_pos",),
+    model: str = "default",
 ) -> DataFrame:
     """Top ``k`` chunks per filing and variable, scored with vectors from an embedding provider.
 
-    Pools are decided in-row as in ``retrieve``; only chunks that some pool
-    holds are embedded, each once, in calls of at most 100 texts, and the
-    vectors are written to ``work_path`` before they are used, so a retried
-    task or a later step never calls the provider again for them. Query
-    vectors are embedded once per job. Scores are exact cosines; the top k per
-    pool keeps the same order as ``retrieve`` (score, then section position,
-    then chunk index, all descending), limited before the shuffle.
+    The variables are those of ``specs`` or, without it, of each row's own ``variables``.
+    Pools are decided in-row as in ``retrieve``. Texts of pooled chunks and queries go
+    through the vector store of ``model`` under ``work_path``, so each is embedded once,
+    whatever the filing and the run. Scores are exact cosines; the top k per pool keeps
+    the same order as ``retrieve`` (score, then section position, then chunk index, all
+    descending). Ranking moves digests and vectors only; texts follow for the k hits.
     """
-    from .extraction import embed_texts
+    from .vector_store import store_vectors, text_digest
 
     check_k(k)
-    spark = chunk_arrays.sparkSession
-    keys = list(keys)
-    pools = variable_pools(chunk_arrays, VariableSet.from_specs(specs), keys)
-    members = pools.select(*keys, "variable", F.explode("pool_idx").alias("i"))
-    needed = small_side(members.select(*keys, "i").distinct())
-    chunk_rows = chunk_arrays.select(*keys, F.posexplode("chunks").alias("i", "c")).join(needed, [*keys, "i"], "left_semi")
-    to_embed = chunk_rows.select(*keys, "i", F.col("c.text").alias("text"))
-    embed_texts(to_embed, provider).select(*keys, "i", "embedding").write.mode("overwrite").parquet(
-        f"{work_path}/chunk_vectors"
-    )
-    queries = specs.select("variable", F.coalesce("query", F.lit("")).alias("query"))
-    embed_texts(queries, provider, text_col="query").select("variable", "embedding").write.mode("overwrite").parquet(
-        f"{work_path}/query_vectors"
-    )
-    vectors = spark.read.parquet(f"{work_path}/chunk_vectors").withColumn("n2", norm2(F.col("embedding")))
-    qvecs = spark.read.parquet(f"{work_path}/query_vectors").select(
-        "variable", F.col("embedding").alias("q"), norm2(F.col("embedding")).alias("qn2")
-    )
-    details = chunk_arrays.select(*keys, F.posexplode("chunks").alias("i", "c")).join(needed, [*keys, "i"], "left_semi")
+    spark, keys, filings = chunk_arrays.sparkSession, list(keys), chunk_arrays
+    if specs is not None:
+        chunk_arrays = each_with_variables(chunk_arrays, with_vectors(specs))
+    pools = variable_pools(chunk_arrays, None, keys)
+    members = F.transform("pool_idx", lambda i: F.element_at("chunks", i + 1).withField("digest", text_digest(F.element_at("chunks", i + 1)["text"])).dropFields("text"))
+    folder = run_folder(spark, "ranking")
+    pools.select(*keys, "variable", text_digest(F.col("query")).alias("asked"), F.explode_outer(members).alias("c")).write.parquet(folder)
+    members = spark.read.parquet(folder)
+    chunks = chunk_arrays.select(F.explode_outer("chunks").alias("c")).select("c.text", text_digest(F.col("c.text")).alias("digest"))
+    pooled = chunks.join(small_side(members.select("c.digest").distinct()), "digest", "left_semi").select("text")
+    queries = chunk_arrays.select(F.explode("variables").alias("v")).select(F.coalesce("v.query", F.lit("")).alias("text")).distinct()
+    vectors = store_vectors(pooled.union(queries), provider, work_path, model).select("digest", "vector", norm2(F.col("vector")).alias("n2"))
+    asked = vectors.select(F.col("digest").alias("asked"), F.col("vector").alias("q"), F.col("n2").alias("qn2"))
     scored = (
-        members.join(vectors, [*keys, "i"])
-        .join(F.broadcast(qvecs), "variable")
-        .join(details, [*keys, "i"])
-        .select(
-            *keys,
-            "variable",
-            F.col("c.chunk_id").alias("chunk_id"),
-            F.col("c.section").alias("section"),
-            F.col("c.section_pos").alias("section_pos"),
-            F.col("c.chunk_idx").alias("chunk_idx"),
-            F.col("c.text").alias("text"),
-            cosine(dot(F.col("embedding"), F.col("q")), F.col("n2"), F.col("qn2")).alias("score"),
-        )
-    )
-    order = Window.partitionBy(*keys, "variable").orderBy(
-        F.desc("score"), F.desc("section_pos"), F.desc("chunk_idx")
-    )
-    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        *keys, "variable", "rank", "chunk_id", "section", "score", "text", "section_pos", "chunk_idx"
+        members.withColumn("digest", F.col("c.digest")).join(vectors, "digest")
+        .join(small_side(members.select("asked").distinct().join(asked, "asked")), "asked")
+        .select(*keys, "variable", "c.*", cosine(dot(F.col("vector"), F.col("q")), F.col("n2"), F.col("qn2")).alias("score"))
     )
+    order = Window.partitionBy(*keys, "variable").orderBy(F.desc("score"), F.desc("section_pos"), F.desc("chunk_idx"))
+    hits = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    found = hits.groupBy(*keys).agg(F.collect_list(F.struct("variable", "rank", "chunk_id", "score")).alias("hits"))
+    return filings.select(*keys, "chunks").join(small_side(found), keys).select(*keys, "chunks", F.inline("hits")).select(
+        *keys, "variable", "rank", "score", F.filter("chunks", lambda c: c["chunk_id"] == F.col("chunk_id"))[0].alias("c"),
+    ).select(*keys, "variable", "rank", "c.chunk_id", "c.section", "score", "c.text", "c.section_pos", "c.chunk_idx")

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import (
-    changes, evaluation, extraction, ingest, jobs, labelling, profile, requests as req_ops, retrieval, text, vectors, verification,
+    batch_requests, changes, evaluation, extraction, ingest, jobs, labelling, ledger, profile, requests as req_ops, retrieval,
+    segments, text, vector_store, vectors, verification,
 )
 from ..providers import HashedWordEmbedder, PatternExtractor
 from ..session import run_folder, spread
@@ -505,6 +506,38 @@ def extract_and_score(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def batch_extraction_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests for an offline batch service, one for each requested filing and variable not answered yet."""
+    t = Tables(spark, folder)
+    return batch_requests.batch_extraction_requests(
+        t.requests(), t.ticker_directory(), t.filings(), t.variable_specs(), t.ground_truth(), t.model_replies(),
+        run_folder(spark, "batch_extraction_requests"), model="gpt-4o-mini",
+    )
+
+
+def extraction_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """What each model in the reply log has answered about the requested filings, and what is open."""
+    t = Tables(spark, folder)
+    keys = ingest.select_filings(t.requests(), t.ticker_directory(), t.filings()).select("company", "year")
+    wanted = ledger.wanted_variables(keys, t.variable_specs(), t.ground_truth())
+    return ledger.extraction_ledger(wanted, t.model_replies(), t.model_replies()).select(
+        "company", "year", "variable", "model", "state", "n_calls", "last_reply_id"
+    )
+
+
+def segment_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """The best passages on revenue and income of every business segment that replies report."""
+    t = Tables(spark, folder)
+    return segments.segment_evidence(t.model_replies(), t.ticker_directory(), t.filings())
+
+
+def store_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """One stand-in vector for each distinct chunk text of the corpus, with how often the text occurs."""
+    chunks = text.chunk_filings(_corpus(spark, folder)).select("source_pos", "text")
+    stored = vector_store.store_vectors(chunks, HashedWordEmbedder(), run_folder(spark, "store_vectors"), "word-counts")
+    return vector_store.with_chunk_counts(stored, chunks)
+
+
 # --- vectors ----------------------------------------------------------------------------
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DoubleType,
     FloatType,
@@ -114,18 +115,20 @@ FILING_CACHE = _struct(
     *[(s, StringType()) for s in ALL_SECTIONS],
 )
 
-# Extractions of the whole job; ``run`` is the folder of the run that made them.
-EXTRACTED = _struct(
-    ("company", StringType()),
-    ("year", IntegerType()),
-    ("source_pos", LongType()),
-    ("variable", StringType()),
-    ("values", ArrayType(StringType())),
-    ("context", StringType()),
-    ("error", StringType()),
-    ("called", BooleanType()),
-    ("run", StringType()),
-)
+# Vectors by text, as the vector store keeps them for each model.
+VECTORS = _struct(("digest", BinaryType()), ("text", StringType()), ("vector", ArrayType(DoubleType())))
+
+# Chunk arrays of one filing, as the whole job keeps them.
+CHUNK_ARRAYS = StructType([
+    *FILING_CACHE.fields[:3],
+    StructField("chunks", ArrayType(_struct(
+        ("section", StringType()), ("section_pos", IntegerType()), ("chunk_idx", IntegerType()),
+        ("chunk_id", StringType()), ("text", StringType()), ("n_words", IntegerType()),
+    ))),
+])
+
+# Replies that the whole job has received; ``settings`` tells how the variable was searched for.
+ASKED_REPLIES = StructType([*MODEL_REPLIES.fields, StructField("settings", StringType())])
 
 # Keys that the streamed job has been asked for, by run.
 ASKED = _struct(("company", StringType()), ("year", IntegerType()), ("run", StringType()))

@@ -12,6 +12,8 @@ from filingscan.operators import extraction, jobs
 from filingscan.providers import HashedWordEmbedder, PatternExtractor
 from filingscan.sources.tables import Tables
 
+from .filings import corpus_of, directory_of, labels_of, requests_of, specs_of
+
 
 class FailOnceExtractor:
     """Fails the first call for every prompt, then answers like the pattern extractor.
@@ -174,3 +176,66 @@ def test_one_failed_call_affects_only_its_row(spark):
     assert len(calls) == 2
     parsed = {r.variable: list(r["values"]) for r in extraction.extract_all(contexts, extraction.call_extractor(prompts, FailsForOneVariable("Net Income"))).collect()}
     assert parsed == {"Net Income": [], "Total Revenues": ["9"]}
+
+
+class Outage(CountingExtractor):
+    """Fails while a file named ``down`` lies in the folder (made up for the test)."""
+
+    def __call__(self):
+        inner, folder = super().__call__(), self.folder
+
+        def complete(system: str, user: str) -> str:
+            answer = inner(system, user)
+            if os.path.exists(f"{folder}/../down"):
+                raise ConnectionError("made-up outage for the test")
+            return answer
+
+        return complete
+
+
+class CountedTexts(HashedWordEmbedder):
+    """Leaves one file per embedded text in a folder (made up for the test)."""
+
+    def __init__(self, folder: str):
+        super().__init__()
+        self.folder = folder
+
+    def __call__(self):
+        inner, folder = super().__call__(), self.folder
+
+        def embed(texts):
+            for _ in texts:
+                open(f"{folder}/{uuid.uuid4().hex}", "w").close()
+            return inner(texts)
+
+        return embed
+
+
+def test_later_runs_ask_only_for_what_is_open(spark, tmp_path):
+    report = {"section_7": "Net income was $5 million. Total revenues were $9 million. " * 8}
+    corpus = corpus_of(spark, [(1, "11", 2001, report), (2, "22", 2001, report), (3, "33", 2001, "none")])
+    directory = directory_of(spark, {"AAAA": 11, "BBBB": 22, "CCCC": 33})
+    labels = labels_of(spark, [("AAAA", 2001, "Net Income", "5"), ("BBBB", 2001, "Net Income", "5"), ("CCCC", 2001, "Net Income", "5")])
+    requests = requests_of(spark, [("AAAA", 2001), ("BBBB", 2001), ("CCCC", 2001)])
+    income, revenues = ("Net Income", "net income", ["section_7"], None), ("Total Revenues", "total revenues", ["section_7"], None)
+    calls, texts, down = tmp_path / "calls", tmp_path / "texts", tmp_path / "down"
+    calls.mkdir(), texts.mkdir(), down.touch()
+
+    def run(*specs, labels=labels):
+        before = len(list(calls.iterdir())), len(list(texts.iterdir()))
+        out = jobs.extract_and_score(
+            requests, directory, corpus, specs_of(spark, specs), labels, Outage(str(calls)), str(tmp_path / "work"),
+            embedder=CountedTexts(str(texts)), calls_at_once=1,
+        )
+        matched = {r.company for r in out.collect() if r.match}
+        return matched, len(list(calls.iterdir())) - before[0], len(list(texts.iterdir())) - before[1]
+
+    assert run(income) == (set(), 2, 2)  # both filings have the same chunk; the query is the other text
+    down.unlink()
+    assert run(income) == ({"AAAA", "BBBB"}, 2, 0)  # the outage is over
+    assert run(income) == ({"AAAA", "BBBB"}, 0, 0)
+    assert run(income, revenues) == ({"AAAA", "BBBB"}, 2, 1)  # a new variable
+    changed = ("Net Income", "profit", ["section_7"], None)
+    assert run(changed, revenues) == ({"AAAA", "BBBB"}, 2, 1)
+    more = labels.union(labels_of(spark, [("AAAA", 2001, "Other Thing", "1")]))
+    assert run(changed, revenues, labels=more)[1:] == (1, 1)  # a labelled variable without a spec
