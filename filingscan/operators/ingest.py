@@ -211,10 +211,10 @@ def reject_report(
 # --- the filing cache ------------------------------------------------------
 
 
-def read_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str, schema, kind: str = "parquet") -> DataFrame | None:
     """The table at ``path``, or None if there is no such path yet; other errors are raised."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).format(kind).load(path)
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -267,8 +267,8 @@ def cache_filings(
             a, b = rejects.alias("a"), known.select(*K).distinct().alias("b")
             same = F.col("a.company").eqNullSafe(F.col("b.company")) & F.col("a.year").eqNullSafe(F.col("b.year"))
             rejects = a.join(b, same, "left_anti")
-        # One file: a run that stops leaves all new rejects or none.
-        rejects.withColumn("run_id", F.lit(uuid.uuid4().hex)).coalesce(1).write.mode("append").parquet(rejects_path)
+        # Files appear when the whole write is committed, so a run that stops leaves no part of its rejects.
+        rejects.withColumn("run_id", F.lit(uuid.uuid4().hex)).write.mode("append").parquet(rejects_path)
     return read_cache(spark, cache_path)
 
 

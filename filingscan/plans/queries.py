@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import (
     batch_requests, changes, evaluation, extraction, ingest, jobs, labelling, ledger, profile, requests as req_ops, retrieval,
-    segments, text, vector_store, vectors, verification,
+    segments, snapshots, text, vector_store, vectors, verification,
 )
 from ..providers import HashedWordEmbedder, PatternExtractor
 from ..session import run_folder, spread
@@ -193,6 +193,12 @@ def cache_filings(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.cache_filings(t.requests(), t.ticker_directory(), t.filings(), f"{run}/cache", f"{run}/rejects")
 
 
+def cache_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly ingest runs, each committed to a fresh filing cache as one snapshot, and what it added."""
+    t = Tables(spark, folder)
+    return snapshots.cache_by_month(t.requests(), t.ticker_directory(), t.filings(), run_folder(spark, "cache_snapshots"))
+
+
 def load_filings(spark: SparkSession, folder: str) -> DataFrame:
     """Rows held, first row and column count per cached company and year."""
     return ingest.load_filings(cache_filings(spark, folder))
