@@ -24,9 +24,9 @@ LEET = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t",
 }
-# Log-probabilities of the channel: a symbol stands for a letter or for itself,
-# and a separator between single letters is dropped or kept.
-AS_LETTER, AS_ITSELF, DROPPED, KEPT = -0.7, -6.0, -0.7, -1.5
+# Log-probabilities of the channel: a symbol stands for a letter or for itself, as it often
+# does at a word's end, and a separator between single letters is dropped or kept.
+AS_LETTER, AS_ITSELF, LAST_AS_ITSELF, DROPPED, KEPT = -0.7, -6.0, -1.5, -0.7, -1.5
 
 LETTERS = 27  # a to z, and 0 for anything between words
 GRAM = 5
@@ -40,12 +40,17 @@ PRIOR = 5.0
 STRETCH = 1 << 20
 
 _symbols = re.escape("".join(LEET))
+_sign = f"[a-z{_symbols}]"
+# Words with a letter and a symbol in any place, single letters and symbols set apart, and
+# words that repeat a letter. Each alternative starts at the start of a word only, so the
+# search takes no longer for long words.
 _disguised = re.compile(
-    rf"[a-z{_symbols}]{{0,40}}[{_symbols}][a-z][a-z{_symbols}]{{0,40}}"
-    r"|(?<![a-z])(?:[a-z][ ._*-]){3,40}[a-z](?![a-z])"
-    r"|[a-z]{0,40}([a-z])\1\1[a-z]{0,40}"
+    rf"(?<!{_sign})(?:(?:[a-z]++[{_symbols}]|[{_symbols}]++[a-z]){_sign}*+"
+    rf"|(?:{_sign}[ ._*-]++){{2,}}{_sign}(?!{_sign})"
+    r"|[a-z]*?([a-z])\1\1[a-z]*+)"
 )
-_hint = re.compile(rf"[{_symbols}][a-z]|(?<![a-z])[a-z][ ._*-][a-z][ ._*-][a-z][ ._*-][a-z](?![a-z])|([a-z])\1\1").search
+# Longer words are restored as well, but not remembered.
+REMEMBERED_CHARS = 64
 
 
 def _letter_codes() -> np.ndarray:
@@ -100,18 +105,25 @@ def character_model(docs: DataFrame) -> np.ndarray:
 
 
 def _lattice(word: str) -> list[list[tuple[float, tuple[int, ...]]]]:
-    """For each observed symbol or run its readings: log-probability of the channel and letters."""
+    """For each observed sign or run its readings: log-probability of the channel and letters.
+
+    Runs of more than two count as one or two, so stretched words stay short.
+    """
     out = []
-    spaced = re.fullmatch(r"(?:[a-z][ ._*-])+[a-z]", word) is not None
     for run in re.finditer(r"(.)\1*", word, re.S):
         c, n = run[1], len(run[0])
         if "a" <= c <= "z":
             code = ord(c) - 96
             out.append([(0.0, (code,)), (0.0, (code, code))] if n > 2 else [(0.0, (code,) * n)])
-        elif spaced:
-            out.append([(DROPPED, ()), (KEPT, (0,))])
+        elif c in LEET:
+            itself = LAST_AS_ITSELF if run.end() == len(word) else AS_ITSELF
+            letters = [ord(x) - 96 for x in LEET[c]]
+            if n > 2:
+                out.append([(AS_LETTER, (x,) * times) for x in letters for times in (1, 2)] + [(itself, (0,))])
+            else:
+                out += [[(AS_LETTER, (x,)) for x in letters] + [(itself, (0,))]] * n
         else:
-            out += [[(AS_LETTER, (ord(x) - 96,)) for x in LEET.get(c, "")] + [(AS_ITSELF, (0,))]] * n
+            out.append([(DROPPED, ()), (KEPT, (0,))])
     return out
 
 
@@ -136,10 +148,15 @@ def restore(word: str, model: np.ndarray) -> str:
     return "".join(reversed(out[1:]))
 
 
+def reader(model: np.ndarray):
+    """A function that restores words and remembers those it has seen."""
+    remembered = lru_cache(100_000)(lambda word: restore(word, model))
+    return lambda word: remembered(word) if len(word) <= REMEMBERED_CHARS else restore(word, model)
+
+
 def restored_text(text: str, reading) -> str:
     """Lower-case text in which ``reading`` replaces each disguised word."""
-    text = text.lower()
-    return _disguised.sub(lambda m: reading(m[0]), text) if _hint(text) else text
+    return _disguised.sub(lambda m: reading(m[0]) if any("a" <= c <= "z" for c in m[0]) else m[0], text.lower())
 
 
 @dataclass
@@ -153,7 +170,7 @@ class ToxicityModel:
 
     def evidence(self):
         """A function that gives a text's strongest and mean evidence, as log-odds."""
-        reading = lru_cache(100_000)(lambda word: restore(word, self.characters))
+        reading = reader(self.characters)
         known = np.zeros(LETTERS**GRAM, bool)
         known[self.sequences] = True
         odds = np.log(self.shares / (1 - self.shares)) if len(self.shares) else self.shares
@@ -205,7 +222,7 @@ def _learnt_sequences(rows: DataFrame, characters: np.ndarray) -> tuple[np.ndarr
     """The letter sequences that tell toxic documents, and their share of toxic ones."""
 
     def run(batches):
-        reading = lru_cache(100_000)(lambda word: restore(word, characters))
+        reading = reader(characters)
         for batch in small(batches):
             groups = {0: [], 1: []}
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):

@@ -39,6 +39,27 @@ def test_reading_is_the_most_likely_of_all():
         assert np.isclose(max(ways) + score_of(found, model), max(readings)), word
 
 
+def test_every_disguise_is_restored(spark):
+    plain = "the idiot had a bad day and an ass told it so in the morning by the river "
+    model = toxicity.character_model(spark.createDataFrame([(1, plain * 50)], "doc_id long, text string"))
+    disguised = {
+        "idiot": ["1d10t", "idi07", "idio7", "IDIOT", "i d i o t", "i d 1 0 t", "i-d-i-o-t", "i.d.1.0.7", "idiooooot", "i" * 300 + "diot", "1" * 90 + "di0t"],
+        "ass": ["a$$", "@ss", "a s s"], "bad": ["b a d", "b4d", "baaaad"],
+    }
+    for word, forms in disguised.items():
+        for form in forms:
+            text = toxicity.restored_text(f"the {form} day", toxicity.reader(model))
+            assert word in text.split(), (form, text)
+    for untouched in ("the 1 2 3 4 day", "a plain text, of (no) disguise.", "in 1999 - 2001"):
+        assert toxicity.restored_text(untouched, toxicity.reader(model)) == untouched
+
+
+def test_very_long_words_take_time_in_proportion():
+    model = np.zeros((27, 27, 27), np.float32)
+    for word in ("a" * 3_000_000, "ab" * 1_000_000, "a " * 100_000 + "bc", "1" * 1_000_000 + "a", "a1b" * 20_000):
+        toxicity.restored_text(word, toxicity.reader(model))
+
+
 def made_documents(n):
     """Made-up documents; every third one holds a bad word, half of those in disguise."""
     chance, rows, labels = random.Random(8), [], []
