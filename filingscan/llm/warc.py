@@ -14,6 +14,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -27,6 +28,8 @@ ARC_FIELDS = {
     b"2": ("ip", "date", "mime", "status", "checksum", "location", "offset", "filename", "length"),
 }
 RECORDS_PER_FILE = 10_000
+# Compressed bytes read at once, and records handed to Spark at once.
+GZIP_STEP, RECORDS_AT_ONCE = 1 << 16, 200
 RECORD_SCHEMA = (
     "record_id string, target_uri string, date string, ip string, mime string, truncated boolean, "
     "head binary, payload binary, payload_bytes long, payload_digest string"
@@ -47,12 +50,18 @@ def sha1_base32(data: bytes) -> str:
 
 
 def unzipped(data: bytes) -> bytes:
-    """Archive bytes without their gzip members, if they have any."""
-    parts = []
-    while data[:2] == b"\x1f\x8b":
+    """Archive bytes without their gzip members, if they have any.
+
+    Members are fed in steps, as what is left of a step behind a member's end is copied;
+    archives often have a member for each record.
+    """
+    view, at, parts = memoryview(data), 0, []
+    while view[at : at + 2] == b"\x1f\x8b":
         member = zlib.decompressobj(31)
-        parts.append(member.decompress(data))
-        data = member.unused_data
+        while at < len(view) and not member.eof:
+            step = view[at : at + GZIP_STEP]
+            parts.append(member.decompress(step))
+            at += len(step) - len(member.unused_data)
     return b"".join(parts) if parts else data
 
 
@@ -121,8 +130,8 @@ def converted_records(archives: DataFrame, with_payload: bool = True) -> DataFra
     def run(batches):
         for batch in batches:
             for path, content in zip(batch.column("path"), batch.column("content")):
-                columns = list(zip(*rows(path.as_py(), content.as_py() or b""))) or [()] * len(names)
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+                for part in batched(rows(path.as_py(), content.as_py() or b""), RECORDS_AT_ONCE):
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*part), types)], names)
 
     return archives.select("path", "content").mapInArrow(run, RECORD_SCHEMA)
 

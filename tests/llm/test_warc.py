@@ -60,3 +60,11 @@ def test_small_payloads_stay_responses(spark, tmp_path):
 def test_no_archives(spark, tmp_path):
     warc.write_warc(spark.createDataFrame([], "path string, content binary"), str(tmp_path / "warc"))
     assert warc.read_warc(spark, str(tmp_path / "warc")).collect() == []
+
+
+def test_archives_with_a_gzip_member_for_each_record():
+    pages = [b"%d" % i + hashlib.sha512(b"%d" % i).digest() * 40 for i in range(20_000)]
+    members = [gzip.compress(p, 1) for p in pages]
+    assert warc.unzipped(b"".join(members)) == b"".join(pages)
+    assert warc.unzipped(b"".join(members[:3]) + members[3][:-9]).startswith(b"".join(pages[:3]))  # cut off
+    assert warc.unzipped(b"plain") == b"plain" and warc.unzipped(b"") == b""
