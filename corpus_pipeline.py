@@ -17,6 +17,8 @@ from filingscan.session import run_folder
 # has at least so many bytes, on average over a passage of that length.
 PASSAGE_WORDS = 50
 WORD_BYTES = 5
+# Below 1, small sources get more than their share of the corpus.
+MIX_TEMPERATURE = 0.7
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,13 +49,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Order the documents so that every stretch, and so every file, has each source's share of the corpus.
+    """Order the documents so that small sources weigh more than their size, in every stretch and so in every file.
 
-    Every row comes exactly once, so the target weights are the shares that the sources
-    have; with others, the last files would be left to the sources that last longest.
-    Rows without a source are a source of their own, rows without text count as empty.
+    A source's weight is its share of the corpus to the power of ``MIX_TEMPERATURE``.
+    Every row comes at least once; sources that run out start again, so the weights hold
+    to the end. Rows without a source are a source of their own, rows without text count
+    as empty.
     """
-    return mixing.in_mixed_order(docs)
+    return mixing.in_mixed_order(docs, temperature=MIX_TEMPERATURE, repeat=True)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -103,7 +103,7 @@ def mix_sources(
     bytes_of = [max(r.bytes, 1) for r in totals]
     # Bytes of the whole mix when the source that lasts longest has come once.
     length = max((b / w for b, w in zip(bytes_of, shares)), default=1)
-    block = block_bytes or _block_bytes([w * length for w in shares] if repeat else bytes_of or [1])
+    block = block_bytes or _block_bytes(([w * length for w in shares] if repeat else bytes_of) or [1])
     once = [-(-b // block) for b in bytes_of]
     blocks = once
     if repeat:

@@ -45,6 +45,16 @@ def test_stages_take_effect(spark, tmp_path):
     assert {r.doc_id for r in pieces} == set(range(40))
 
 
+def test_small_sources_weigh_more_than_their_size(spark, tmp_path):
+    rows = [(i, f"{i:04d} " * 40, "small" if i % 10 == 0 else "big") for i in range(1000)]
+    mixed = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), str(tmp_path))
+    found = [(r.doc_id, r.source) for r in mixed.collect()]
+    assert {i for i, _ in found} == set(range(1000))
+    # Shares of 0.1 and 0.9 to the power of 0.7 make 0.177 of the whole.
+    for part in (found, found[: len(found) // 2], found[len(found) // 2 :]):
+        assert abs(sum(source == "small" for _, source in part) / len(part) - 0.177) < 0.02
+
+
 def test_empty_table(spark, tmp_path):
     written(spark, tmp_path, [], "doc_id long, text string, lang string, source string, n_chars long")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
