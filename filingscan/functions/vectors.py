@@ -47,33 +47,18 @@ def bucket_list(words_col: Column, buckets: int = HASH_BUCKETS) -> Column:
 def bucket_runs(buckets_col: Column) -> Column:
     """Counts of a bucket list as ``array<struct<b, n>>``, one entry per bucket present.
 
-    The list is sorted natively; run starts are the positions whose bucket
-    differs from the one before, and each count is the distance to the next
-    start. At most ``HASH_BUCKETS`` entries remain, so dot products and norms
-    over them are short.
+    The sorted list is joined to one text, in which a regular expression finds the runs
+    of equal numbers. That way no lambda is called for each word, only for each run. At
+    most ``HASH_BUCKETS`` entries remain, so dot products and norms over them are short.
     """
+    listed = F.concat(F.array_join(F.sort_array(buckets_col).cast("array<string>"), " "), F.lit(" "))
 
-    def from_sorted(s: Column) -> Column:
-        n = F.size(s)
-        starts = F.filter(
-            F.sequence(F.lit(1), n),
-            lambda i: (i == 1) | (F.element_at(s, i) != F.element_at(s, F.greatest(i - 1, F.lit(1)))),
-        )
-
-        def runs(st: Column) -> Column:
-            return F.transform(
-                F.sequence(F.lit(1), F.size(st) - 1),
-                lambda j: F.struct(
-                    F.element_at(s, F.element_at(st, j)).alias("b"),
-                    (F.element_at(st, j + 1) - F.element_at(st, j)).alias("n"),
-                ),
-            )
-
-        return F.when(n == 0, F.array().cast("array<struct<b:int,n:int>>")).otherwise(
-            let(F.concat(starts, F.array(n + 1)), runs)
-        )
-
-    return let(F.array_sort(buckets_col), from_sorted)
+    def run(found: Column) -> Column:
+        bucket = F.substring_index(found, " ", 1)
+        n = F.octet_length(found) / (F.octet_length(bucket) + 1)
+        return F.struct(bucket.cast("int").alias("b"), n.cast("int").alias("n"))
+
+    return F.transform(F.regexp_extract_all(listed, F.lit(r"(\d+ )\1*+"), F.lit(0)), run)
 
 
 def runs_norm2(runs: Column) -> Column:

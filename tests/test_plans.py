@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from filingscan.functions.vectors import bucket_runs
 from filingscan.operators import retrieval, text, vectors
 from filingscan.sources.tables import Tables
 
@@ -30,6 +33,13 @@ def test_vector_top_k_limits_before_the_shuffle(spark, sf001):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_bucket_counts_call_no_lambda_for_each_comparison(spark):
+    listed = spark.createDataFrame([([12, 2, 12, 1, 2, 12],), ([],)], "b array<int>")
+    counts = listed.select(bucket_runs(F.col("b")).alias("runs"))
+    assert [[tuple(run) for run in row.runs] for row in counts.collect()] == [[(1, 1), (2, 2), (12, 3)], []]
+    assert "array_sort(" not in _plan(counts)
+
+
 def test_results_do_not_depend_on_partitioning(spark, sf001):
     from filingscan.operators import evaluation
 
