@@ -98,3 +98,10 @@ def test_top_requested_ranks(spark, sf01):
     assert [r.rank for r in got] == list(range(1, len(got) + 1))
     counts = [r.n_requests for r in got]
     assert counts == sorted(counts, reverse=True)
+
+
+def test_large_tables_are_not_sent_once_for_every_small_block():
+    # Each vector is sent once for each block of the other side.
+    assert vectors._n_blocks(600_000, 2048) <= 40
+    assert vectors._n_blocks(10_000, 2048) == 5
+    assert vectors._n_blocks(0, 2048) == 1
