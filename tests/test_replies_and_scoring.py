@@ -179,3 +179,15 @@ def test_extracted_facts_keys(spark):
     assert (None, "north", 2, "North") in facts
     nums = [f for f in facts if f[0] == 0.0]
     assert len(nums) == 2
+
+
+def test_vectors_are_handed_on_call_by_call(spark, monkeypatch):
+    """Only one call's vectors are held at a time, however many texts a batch has."""
+    import pandas as pd
+
+    found = {}
+    texts = spark.createDataFrame([("a",)], "text string")
+    monkeypatch.setattr(type(texts), "mapInPandas", lambda self, run, schema: found.update(run=run) or self)
+    extraction.embed_texts(texts, lambda: lambda part: [[1.0]] * len(part), batch=2)
+    parts = list(found["run"](iter([pd.DataFrame({"text": list("abcde")})])))
+    assert [len(part) for part in parts] == [2, 2, 1]
