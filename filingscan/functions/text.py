@@ -16,23 +16,23 @@ def ws_trim(col: Column) -> Column:
     return F.regexp_replace(col, f"^{WS}+|{WS}+$", "")
 
 
-# The white-space code points of ``WS``, for ``translate``.
-WS_CHARS = "".join(
-    chr(c)
-    for c in [*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
-              0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+# The white-space code points of ``WS`` without the space, as parts of a character class.
+# Those below U+0100 stand one by one and the others behind a range that holds them all:
+# that way, most characters of a text are told apart by two quick tests.
+_OTHER_WS = (
+    "".join(f"\\x{c:02X}" for c in [*range(0x09, 0x0E), *range(0x1C, 0x20), 0x85, 0xA0])
+    + r"[\u1680-\u3000&&[\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]]"
 )
+# White space that is not a single space already.
+_UNEVEN_WS = f" [ {_OTHER_WS}]+|[{_OTHER_WS}][ {_OTHER_WS}]*"
 
 
 def clean_text(col: Column) -> Column:
     """Collapse each run of white space to one space and trim; null becomes ''.
 
-    Every white-space code point is first mapped to a space (``translate`` is a
-    per-character table lookup), so the regular expression only has to fold
-    runs of plain spaces.
+    Single spaces, the bulk of all white space, are left as they are.
     """
-    spaced = F.translate(F.coalesce(col, F.lit("")), WS_CHARS, " " * len(WS_CHARS))
-    return F.trim(F.regexp_replace(spaced, "  +", " "))
+    return F.trim(F.regexp_replace(F.coalesce(col, F.lit("")), _UNEVEN_WS, " "))
 
 
 def words(clean_col: Column) -> Column:
