@@ -23,9 +23,9 @@ def text_words(col: Column) -> Column:
     return F.filter(F.split(F.lower(col), f"{WS}+"), lambda w: w != "")
 
 
-def clean_words(clean_col: Column) -> Column:
-    """Lower-cased words of already cleaned text (single spaces, no ends); none for ''."""
-    return F.when(clean_col == "", F.array().cast("array<string>")).otherwise(F.split(F.lower(clean_col), " "))
+def clean_words(lowered: Column) -> Column:
+    """Words of already cleaned (single spaces, no ends) and lower-cased text; none for ''."""
+    return F.when(lowered == "", F.array().cast("array<string>")).otherwise(F.split(lowered, " "))
 
 
 def word_bucket(word: Column, buckets: int = HASH_BUCKETS) -> Column:

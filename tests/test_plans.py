@@ -40,6 +40,18 @@ def test_bucket_counts_call_no_lambda_for_each_comparison(spark):
     assert "array_sort(" not in _plan(counts)
 
 
+def test_only_pooled_chunks_get_vectors(spark):
+    chunk = "struct<section:string,section_pos:int,chunk_idx:int,chunk_id:string,text:string,n_words:int>"
+    chunks = [("section_1", 0, i, f"section_1_{i}", words, 2) for i, words in enumerate(["Total assets", "other words"])]
+    filings = spark.createDataFrame([(1, chunks)], f"source_pos bigint, chunks array<{chunk}>")
+    specs = spark.createDataFrame(
+        [("Total Assets", "total assets", None, ["total assets"])], "variable string, query string, sections array<string>, keywords array<string>"
+    )
+    pool = retrieval.variable_pools(filings, retrieval.VariableSet.from_specs(specs)).first()
+    assert pool.pool_idx == [0]
+    assert [vec and vec.norm2 for vec in pool.vecs] == [2.0, None]
+
+
 def test_results_do_not_depend_on_partitioning(spark, sf001):
     from filingscan.operators import evaluation
 
