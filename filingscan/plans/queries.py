@@ -487,11 +487,12 @@ def extract_all(spark: SparkSession, folder: str) -> DataFrame:
         "source_pos", "variable", "c.context", "c.n_hits", "c.n_words"
     )
     run = run_folder(spark, "extract_all")
-    calls = extraction.call_extractor(
-        extraction.render_prompts(pools.where(F.col("n_hits") > 0)), PatternExtractor()
-    )
-    calls.write.mode("overwrite").parquet(f"{run}/replies")
-    return extraction.extract_all(pools, spark.read.parquet(f"{run}/replies"))
+    # Pools without evidence go along without a prompt, so that the corpus is searched only once.
+    keys = ("source_pos", "n_hits")
+    prompts = extraction.render_prompts(pools, keys=keys).withColumn("user_prompt", F.when(F.col("n_hits") > 0, F.col("user_prompt")))
+    extraction.call_extractor(prompts, PatternExtractor(), keys).write.mode("overwrite").parquet(f"{run}/replies")
+    replies = spark.read.parquet(f"{run}/replies")
+    return extraction.extract_all(replies, replies.where(F.col("n_hits") > 0))
 
 
 def retry_failed_replies(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from filingscan.functions.vectors import bucket_runs
 from filingscan.operators import retrieval, text, vectors
+from filingscan.plans import queries
 from filingscan.sources.tables import Tables
 
 
@@ -52,6 +53,10 @@ def test_only_pooled_chunks_get_vectors(spark):
     assert [vec and vec.norm2 for vec in pool.vecs] == [2.0, None]
 
 
+def test_extract_all_searches_the_corpus_once(spark, sf001):
+    assert "section_7" not in _plan(queries.extract_all(spark, sf001))
+
+
 def test_results_do_not_depend_on_partitioning(spark, sf001):
     from filingscan.operators import evaluation
 
