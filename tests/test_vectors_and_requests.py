@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from filingscan import providers
 from filingscan.functions.keys import company_key
 from filingscan.operators import requests as req_ops, vectors
 
@@ -105,3 +106,11 @@ def test_large_tables_are_not_sent_once_for_every_small_block():
     assert vectors._n_blocks(600_000, 2048) <= 40
     assert vectors._n_blocks(10_000, 2048) == 5
     assert vectors._n_blocks(0, 2048) == 1
+
+
+def test_stand_in_embedder_hashes_a_word_once(monkeypatch):
+    hashed, md5 = [], providers.hashlib.md5
+    monkeypatch.setattr(providers.hashlib, "md5", lambda word: hashed.append(word) or md5(word))
+    first, second = providers.HashedWordEmbedder()()(["net\u3000income Net", "income\n"])
+    assert sorted(hashed) == [b"income", b"net"]
+    assert (sum(first), sum(second)) == (3.0, 1.0)
