@@ -43,6 +43,24 @@ def test_blocked_top_k_equals_brute_force(spark):
         assert np.allclose([s for _, s in by_left[a]], [s for _, s in want[a]])
 
 
+def test_blocks_spread_over_many_tasks_miss_no_pair(spark):
+    # Every third vector is a copy of one, so only their ids can order them.
+    rng = np.random.default_rng(3)
+    vecs = {i: rng.integers(-3, 4, size=5).astype(float) if i % 3 else np.arange(5.0) for i in range(90)}
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in vecs.items()], "id long, vec array<double>")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        got = vectors.cosine_top_k(df, df, 4, exclude_same_id=True, block_rows=20).collect()
+    finally:
+        spark.conf.set(coalesce, before)
+    want = _brute(vecs, list(vecs), list(vecs), 4, True)
+    assert sorted((r.left_id, r.rank, r.right_id) for r in got) == [
+        (a, rank, b) for a in vecs for rank, (b, _) in enumerate(want[a], start=1)
+    ]
+
+
 def test_embedding_top_k_on_table(spark, sf001):
     from filingscan.sources.tables import Tables
 
@@ -106,6 +124,9 @@ def test_large_tables_are_not_sent_once_for_every_small_block():
     assert vectors._n_blocks(600_000, 2048) <= 40
     assert vectors._n_blocks(10_000, 2048) == 5
     assert vectors._n_blocks(0, 2048) == 1
+    # How often it is sent does not grow with the tables, as long as tasks can hold a block.
+    assert vectors._n_blocks(3_000_000, 2048, width=64) == vectors._n_blocks(30_000, 2048, width=64)
+    assert vectors._n_blocks(300_000_000, 2048, width=64) > 500
 
 
 def test_stand_in_embedder_hashes_a_word_once(monkeypatch):
