@@ -24,7 +24,7 @@ _OTHER_WS = (
     + r"[\u1680-\u3000&&[\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]]"
 )
 # White space that is not a single space already.
-_UNEVEN_WS = f" [ {_OTHER_WS}]+|[{_OTHER_WS}][ {_OTHER_WS}]*"
+_UNEVEN_WS = f" [ {_OTHER_WS}]++|[{_OTHER_WS}][ {_OTHER_WS}]*+"
 
 
 def clean_text(col: Column) -> Column:

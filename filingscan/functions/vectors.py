@@ -61,6 +61,30 @@ def bucket_runs(buckets_col: Column) -> Column:
     return F.transform(F.regexp_extract_all(listed, F.lit(r"(\d+ )\1*+"), F.lit(0)), run)
 
 
+# 64 letters that follow each other, one for each bucket; every byte stands for its low six bits.
+_FIRST_LETTER = ord("0")
+_BYTES = "".join(map(chr, range(256)))
+_LETTERS = "".join(chr(_FIRST_LETTER + byte % 64) for byte in range(256))
+
+
+def text_runs(lowered: Column, buckets: int = HASH_BUCKETS) -> Column:
+    """``bucket_runs`` of the words of a cleaned and lower-cased text.
+
+    For 64 buckets a word is a single letter until it is counted. The hash is then the only
+    step done word by word; turning hashes into buckets takes a few calls for each text.
+    """
+    found = clean_words(lowered)
+    if buckets != 64:
+        return bucket_runs(bucket_list(found, buckets))
+    hashes = F.array_join(F.transform(found, lambda w: F.substring(F.md5(w), 7, 2)), "")
+    letters = F.translate(F.decode(F.unhex(hashes), "ISO-8859-1"), _BYTES, _LETTERS)
+    listed = F.array_join(F.sort_array(F.split(letters, "")), "")
+    return F.transform(
+        F.regexp_extract_all(listed, F.lit(r"(.)\1*+"), F.lit(0)),
+        lambda run: F.struct((F.ascii(run) - _FIRST_LETTER).alias("b"), F.octet_length(run).alias("n")),
+    )
+
+
 def runs_norm2(runs: Column) -> Column:
     """Squared norm of the count vector given by ``bucket_runs``."""
     return F.aggregate(runs, F.lit(0).cast("long"), lambda acc, r: acc + (r["n"] * r["n"]).cast("long")).cast("double")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from filingscan.functions.vectors import bucket_runs
+from filingscan.functions.vectors import bucket_list, bucket_runs, clean_words, text_runs
 from filingscan.operators import retrieval, text, vectors
 from filingscan.plans import queries
 from filingscan.sources.tables import Tables
@@ -41,6 +41,16 @@ def test_bucket_counts_call_no_lambda_for_each_comparison(spark):
     assert "array_sort(" not in _plan(counts)
 
 
+def test_words_are_counted_by_letters_as_by_numbers(spark):
+    texts = [" ".join(f"word{i % 300}" for i in range(900)), "net income net", "größe 利益 😀 größe", "one", ""]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    by_letter = df.select(text_runs(F.col("t")).alias("runs"))
+    by_number = df.select(bucket_runs(bucket_list(clean_words(F.col("t")))).alias("runs"))
+    assert by_letter.collect() == by_number.collect()
+    assert len(by_letter.first().runs) == 64
+    assert "conv(" not in _plan(by_letter)
+
+
 def test_only_pooled_chunks_get_vectors(spark):
     chunk = "struct<section:string,section_pos:int,chunk_idx:int,chunk_id:string,text:string,n_words:int>"
     chunks = [("section_1", 0, i, f"section_1_{i}", words, 2) for i, words in enumerate(["Total assets", "other words"])]
