@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from filingscan.functions.vectors import bucket_list, bucket_runs, clean_words, text_runs
 from filingscan.operators import retrieval, text, vectors
 from filingscan.plans import queries
+from filingscan.session import spread
 from filingscan.sources.tables import Tables
 
 
@@ -51,6 +52,16 @@ def test_words_are_counted_by_letters_as_by_numbers(spark):
     assert "conv(" not in _plan(by_letter)
 
 
+def test_one_split_for_each_core_is_spread_further(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    path = str(tmp_path / "table")
+    spark.range(100 * cores).repartition(cores).write.parquet(path)
+    scan = spark.read.parquet(path)
+    assert scan.rdd.getNumPartitions() == cores
+    sizes = [r["count"] for r in spread(scan).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 100 * cores and max(sizes) < 50
+
+
 def test_only_pooled_chunks_get_vectors(spark):
     chunk = "struct<section:string,section_pos:int,chunk_idx:int,chunk_id:string,text:string,n_words:int>"
     chunks = [("section_1", 0, i, f"section_1_{i}", words, 2) for i, words in enumerate(["Total assets", "other words"])]
